@@ -30,6 +30,43 @@ def title_case_runs(c: Column) -> Column:
     )
 
 
+# Display names of well-known feed book keys on the college game-line board.
+GAME_LINE_BOOK_NAMES = {
+    "draftkings": "DraftKings",
+    "fanduel": "FanDuel",
+    "betmgm": "BetMGM",
+    "betrivers": "BetRivers",
+    "caesars": "Caesars",
+    "pointsbetus": "PointsBet",
+    "espnbet": "ESPNBet",
+    "hardrock": "HardRock",
+    "wynnbet": "WynnBET",
+    "bet365": "Bet365",
+    "unibet_us": "Unibet",
+    "bovada": "Bovada",
+}
+
+# Display names of well-known feed book keys in '<Book>_Odds' column layouts.
+ODDS_COLUMN_BOOK_NAMES = {
+    "draftkings": "DraftKings",
+    "fanduel": "FanDuel",
+    "betmgm": "BetMGM",
+    "betrivers": "BetRivers",
+    "caesars": "Caesars",
+    "pointsbetus": "PointsBet",
+    "barstool": "Barstool",
+    "espnbet": "ESPNBet",
+    "wynnbet": "WynnBET",
+    "bet365": "Bet365",
+    "unibet_us": "Unibet",
+}
+
+
+def _lookup(mapping: dict[str, str], key: Column) -> Column:
+    table = F.create_map(*[F.lit(x) for kv in mapping.items() for x in kv])
+    return F.try_element_at(table, key)
+
+
 def props_name(title: Column, key: Column) -> Column:
     """First non-empty of title, key and 'Book', with every space removed."""
     return F.replace(F.coalesce(non_empty(title), non_empty(key), F.lit("Book")), F.lit(" "), F.lit(""))
@@ -37,11 +74,13 @@ def props_name(title: Column, key: Column) -> Column:
 
 def cfb_name(key: Column) -> Column:
     """Lower-cased key, title-cased per letter run; 'Williamhill_Us' reads 'Caesars'."""
-    name = title_case_runs(F.lower(key))
+    low = F.lower(key)
+    name = F.coalesce(_lookup(GAME_LINE_BOOK_NAMES, low), title_case_runs(low))
     return F.when(name == "Williamhill_Us", F.lit("Caesars")).otherwise(name)
 
 
 def column_name(key: Column) -> Column:
     """Key with '_' read as a space, title-cased, spaces removed, then '_Odds'."""
     spaced = F.replace(key, F.lit("_"), F.lit(" "))
-    return F.concat(F.replace(title_case_runs(spaced), F.lit(" "), F.lit("")), F.lit("_Odds"))
+    label = F.coalesce(_lookup(ODDS_COLUMN_BOOK_NAMES, key), F.replace(title_case_runs(spaced), F.lit(" "), F.lit("")))
+    return F.concat(label, F.lit("_Odds"))

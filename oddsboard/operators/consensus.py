@@ -22,13 +22,17 @@ def _mean(arr: Column, field: str) -> Column:
     return F.when(F.size(arr) > 0, total / F.size(arr))
 
 
-def bet_quotes(quotes: DataFrame, bet: Sequence[str], extra: Sequence[str] = ()) -> DataFrame:
+def bet_quotes(
+    quotes: DataFrame, bet: Sequence[str], extra: Sequence[str] = (), order_col: str | None = None
+) -> DataFrame:
     """Gather each bet's quotes, sorted by book, with decimal odds; adds ``n_books``.
 
-    ``quotes`` holds one row per (bet, book) with an integer ``price``; an
-    ``_order`` or ``order`` column (arrival) is carried for the 'seq' tie rule.
+    ``quotes`` holds one row per (bet, book) with an integer ``price``; the
+    ``order_col`` column (arrival, default ``_order`` when present) is carried as
+    ``arrival`` for the 'seq' tie rule.
     """
-    order_col = "_order" if "_order" in quotes.columns else ("order" if "order" in quotes.columns else None)
+    if order_col is None and "_order" in quotes.columns:
+        order_col = "_order"
     fields = [
         F.col("book"),
         F.col("price"),
