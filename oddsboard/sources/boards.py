@@ -11,13 +11,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# One CSV field: a quoted run (doubled quotes inside) or anything up to a comma.
-CSV_FIELD = r'(?:^|,)("(?:[^"]|"")*"|[^,]*)'
+# One CSV field after its separating comma: a quoted run (doubled quotes inside) or
+# anything up to the next comma.  The line is read with a comma put in front, so every
+# field, even an empty first one, is matched together with the comma before it.
+CSV_FIELD = r',("(?:[^"]|"")*"|[^,]*)'
 
 
 def csv_fields(line: Column) -> Column:
     """Split one CSV line into its fields, removing quoting."""
-    raw = F.regexp_extract_all(line, F.lit(CSV_FIELD), 1)
+    raw = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(CSV_FIELD), 1)
     return F.transform(
         raw,
         lambda v: F.when(
