@@ -3,8 +3,9 @@
 The data folder holds the landed tables as ``<name>.parquet``.  Jobs use these
 defaults; call ``oddsboard.plans`` and ``oddsboard.operators`` directly for others:
 
-* slate time ``as_of``: the newest snapshot of the sport with a usable payload,
-  i.e. the board as of the latest landed data;
+* slate time ``as_of``: the newest landing of a usable payload of the sport for a
+  game that starts later that local day (New York; UTC for the older college
+  board), i.e. the last moment the sport had a slate with fresh odds;
 * manifest time ``as_of``: the newest manifest write;
 * excluded books: the prop producers' list for props, none for game lines;
 * profile-dependent operators run each sport with its own profile
@@ -27,7 +28,7 @@ from oddsboard.operators.curve_fit import fit_vig_curves as fit_curves
 from oddsboard.operators.entities import resolve_entities as resolve
 from oddsboard.operators.game_lines import normalize_game_lines as normalize_lines
 from oddsboard.plans import home_runs, landing, lines, props, stored
-from oddsboard.plans.slates import newest_snapshot
+from oddsboard.plans.slates import default_slate_time
 from oddsboard.session import scratch_path
 from oddsboard.operators.ordering import dense_index
 from oddsboard.sources import boards, curves, listings, manifest, pages, payloads, responses
@@ -70,36 +71,36 @@ def props_ev_leaders(spark: SparkSession, base: str) -> DataFrame:
 
 def football_props_board(spark: SparkSession, base: str) -> DataFrame:
     """Football props board from the newest football snapshot through the coming Monday."""
-    p = _t(spark, base, "odds_payloads")
+    p, ev = _t(spark, base, "odds_payloads"), _t(spark, base, "sport_events")
     return props.football_props_board(
-        _t(spark, base, "sport_events"), p, _t(spark, base, "threshold_ladders"), newest_snapshot(p, "americanfootball_nfl")
+        ev, p, _t(spark, base, "threshold_ladders"), default_slate_time(p, ev, "americanfootball_nfl")
     )
 
 
 def basketball_props_board(spark: SparkSession, base: str) -> DataFrame:
     """Basketball props board for the Eastern day of the newest basketball snapshot."""
-    p = _t(spark, base, "odds_payloads")
+    p, ev = _t(spark, base, "odds_payloads"), _t(spark, base, "sport_events")
     return props.basketball_props_board(
-        _t(spark, base, "sport_events"), p, _t(spark, base, "threshold_ladders"), newest_snapshot(p, "basketball_nba")
+        ev, p, _t(spark, base, "threshold_ladders"), default_slate_time(p, ev, "basketball_nba")
     )
 
 
 def game_lines_board(spark: SparkSession, base: str) -> DataFrame:
     """College game-line board for the Eastern day of the newest college snapshot."""
-    p = _t(spark, base, "odds_payloads")
-    return lines.game_lines_board(_t(spark, base, "sport_events"), p, newest_snapshot(p, "americanfootball_ncaaf"))
+    p, ev = _t(spark, base, "odds_payloads"), _t(spark, base, "sport_events")
+    return lines.game_lines_board(ev, p, default_slate_time(p, ev, "americanfootball_ncaaf"))
 
 
 def game_lines_board_v1(spark: SparkSession, base: str) -> DataFrame:
     """Older college board (spreads, totals, 1.02 flag) for the UTC day of the newest snapshot."""
-    p = _t(spark, base, "odds_payloads")
-    return lines.game_lines_board_v1(_t(spark, base, "sport_events"), p, newest_snapshot(p, "americanfootball_ncaaf"))
+    p, ev = _t(spark, base, "odds_payloads"), _t(spark, base, "sport_events")
+    return lines.game_lines_board_v1(ev, p, default_slate_time(p, ev, "americanfootball_ncaaf", "UTC"))
 
 
 def home_run_board(spark: SparkSession, base: str) -> DataFrame:
     """Home-run board for the Eastern day of the newest baseball snapshot."""
-    p = _t(spark, base, "odds_payloads")
-    return home_runs.home_run_board(_t(spark, base, "sport_events"), p, newest_snapshot(p, "baseball_mlb"))
+    p, ev = _t(spark, base, "odds_payloads"), _t(spark, base, "sport_events")
+    return home_runs.home_run_board(ev, p, default_slate_time(p, ev, "baseball_mlb"))
 
 
 # ----------------------------------------------------------------- boards from stored files
@@ -285,25 +286,25 @@ def quote_history_merge(spark: SparkSession, base: str) -> DataFrame:
 
 
 def slate_for_day(spark: SparkSession, base: str) -> DataFrame:
-    """Every sport's Eastern-day slate at its newest snapshot."""
+    """Every sport's Eastern-day slate at its default slate time."""
     ev = _t(spark, base, "sport_events")
     p = _t(spark, base, "odds_payloads")
     parts = [
         slates.slate_for_day(ev, t, sport_key=s)
         for s in SPORT_PROFILES
-        if (t := newest_snapshot(p, s)) is not None
+        if (t := default_slate_time(p, ev, s)) is not None
     ]
     return _union(parts, slates.slate_for_day(ev, _epoch(), sport_key="none"))
 
 
 def slate_through_monday(spark: SparkSession, base: str) -> DataFrame:
-    """Every sport's events from its newest snapshot through the coming Monday night."""
+    """Every sport's events from its default slate time through the coming Monday night."""
     ev = _t(spark, base, "sport_events")
     p = _t(spark, base, "odds_payloads")
     parts = [
         slates.slate_through_monday(ev, t, sport_key=s)
         for s in SPORT_PROFILES
-        if (t := newest_snapshot(p, s)) is not None
+        if (t := default_slate_time(p, ev, s)) is not None
     ]
     return _union(parts, slates.slate_through_monday(ev, _epoch(), sport_key="none"))
 
