@@ -49,7 +49,7 @@ WITH bl AS (
 ), metrics AS (
   SELECT board_id, row_no, CAST(count(*) AS INTEGER) AS n_books,
          max(CASE WHEN br = 1 THEN book END) AS best_book, max(CASE WHEN br = 1 THEN price END) AS best_odds,
-         max(CASE WHEN br = 1 THEN dec END) AS best_decimal, avg(dec) FILTER (WHERE br > 1) AS avg_other,
+         max(CASE WHEN br = 1 THEN dec END) AS best_decimal, list_reduce(list(dec ORDER BY book) FILTER (WHERE br > 1), lambda a, b: a + b) / count(*) FILTER (WHERE br > 1) AS avg_other,
          max(dec) AS top_dec
   FROM qr GROUP BY 1, 2
 ), am AS (

@@ -49,7 +49,7 @@ WITH bl AS (
 ), metrics AS (
   SELECT board_id, row_no, CAST(count(*) AS INTEGER) AS n_books,
          max(CASE WHEN br = 1 THEN book END) AS best_book, max(CASE WHEN br = 1 THEN price END) AS best_odds,
-         max(CASE WHEN br = 1 THEN dec END) AS best_decimal, avg(dec) FILTER (WHERE br > 1) AS avg_other,
+         max(CASE WHEN br = 1 THEN dec END) AS best_decimal, list_reduce(list(dec ORDER BY book) FILTER (WHERE br > 1), lambda a, b: a + b) / count(*) FILTER (WHERE br > 1) AS avg_other,
          max(dec) AS top_dec
   FROM qr GROUP BY 1, 2
 ), am AS (
@@ -114,7 +114,8 @@ qs AS (SELECT q.* FROM q JOIN survivors USING (board_id, row_no)), cls AS (
   SELECT *, CASE WHEN fair_odds > 0 THEN 100.0 / (fair_odds + 100) WHEN fair_odds < 0 THEN abs(fair_odds) / (abs(fair_odds) + 100) ELSE 0.0 END AS fair_prob
   FROM dv2
 ), cons AS (
-  SELECT f.board_id, f.row_no, avg(f.fair_prob) FILTER (WHERE f.fair_prob > 0 AND isfinite(f.fair_prob)) AS p_consensus
+  SELECT f.board_id, f.row_no, list_reduce(list(f.fair_prob ORDER BY f.book) FILTER (WHERE f.fair_prob > 0 AND isfinite(f.fair_prob)), lambda a, b: a + b)
+         / count(*) FILTER (WHERE f.fair_prob > 0 AND isfinite(f.fair_prob)) AS p_consensus
   FROM fairq f JOIN survivors s USING (board_id, row_no) WHERE f.book <> s.best_book GROUP BY 1, 2
 ), out AS (
   SELECT s.board_id, s.row_no, c.game_c AS game, c.market, c.side, s.n_books, s.best_book, s.best_odds, s.best_decimal,

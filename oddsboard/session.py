@@ -17,11 +17,18 @@ from pyspark.sql import SparkSession
 _LOCAL_WORK: dict[str, str] = {}
 
 
-def local_session(cores: int | str = "*", app: str = "oddsboard", **conf: str) -> SparkSession:
-    """A local session configured the way the jobs expect (UTC, AQE, no UI)."""
+def local_session(
+    cores: int | str = "*", app: str = "oddsboard", driver_memory: str = "12g", **conf: str
+) -> SparkSession:
+    """A local session configured the way the jobs expect (UTC, AQE, no UI).
+
+    In local mode the driver JVM runs every task, so it gets the memory an
+    executor would (``driver_memory``); the nested payload scans need it.
+    """
     builder = (
         SparkSession.builder.master(f"local[{cores}]")
         .appName(app)
+        .config("spark.driver.memory", driver_memory)
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.adaptive.enabled", "true")

@@ -65,9 +65,7 @@ def _norm(v):
     if isinstance(v, dt.date):
         return v.isoformat()
     if isinstance(v, float):
-        if math.isnan(v):
-            return None
-        return float(f"{v:.9g}")
+        return None if math.isnan(v) else v
     if hasattr(v, "item"):
         return _norm(v.item())
     if isinstance(v, dict):
@@ -77,22 +75,55 @@ def _norm(v):
     return v
 
 
+def _split(row):
+    """(exact part, float part) of a normalised row: floats are compared with a tolerance."""
+    exact = tuple(("f",) if isinstance(x, float) else x for x in row)
+    floats = tuple(x for x in row if isinstance(x, float))
+    return exact, floats
+
+
+def _close(a, b) -> bool:
+    return all(math.isclose(x, y, rel_tol=1e-9, abs_tol=1e-12) for x, y in zip(a, b))
+
+
 def rows_of_spark(df, columns=None):
     cols = columns or df.columns
-    return sorted((tuple(_norm(r[c]) for c in cols) for r in df.select(*cols).collect()), key=repr)
+    return [tuple(_norm(r[c]) for c in cols) for r in df.select(*cols).collect()]
 
 
 def rows_of_sql(con, sql, columns):
     rel = con.sql(sql)
     names = rel.columns
     idx = [names.index(c) for c in columns]
-    return sorted((tuple(_norm(r[i]) for i in idx) for r in rel.fetchall()), key=repr)
+    return [tuple(_norm(r[i]) for i in idx) for r in rel.fetchall()]
+
+
+def same_rows(got, want):
+    """Compare two row multisets; None when equal, else a description of the first difference.
+
+    Rows are grouped by their non-float values; within a group the float values
+    are matched in sorted order with a relative tolerance of 1e-9, so results that
+    differ only in the last bits of a mean or a ratio are equal.
+    """
+    if len(got) != len(want):
+        return f"{len(got)} rows from Spark, {len(want)} from SQL"
+    groups: dict = {}
+    for row in got:
+        e, f = _split(row)
+        groups.setdefault(e, [[], []])[0].append(f)
+    for row in want:
+        e, f = _split(row)
+        groups.setdefault(e, [[], []])[1].append(f)
+    for e, (g, w) in groups.items():
+        if len(g) != len(w):
+            return f"rows {e}: {len(g)} from Spark, {len(w)} from SQL"
+        for a, b in zip(sorted(g), sorted(w)):
+            if not _close(a, b):
+                return f"rows {e}: Spark floats {a}, SQL floats {b}"
+    return None
 
 
 def assert_same_rows(df, con, sql, columns=None):
     cols = columns or df.columns
-    got = rows_of_spark(df, cols)
-    want = rows_of_sql(con, sql, cols)
-    assert len(got) == len(want), f"{len(got)} rows from Spark, {len(want)} from SQL"
-    for g, w in zip(got, want):
-        assert g == w, f"first difference:\n spark {g}\n sql   {w}"
+    problem = same_rows(rows_of_spark(df, cols), rows_of_sql(con, sql, cols))
+    assert problem is None, problem
