@@ -32,11 +32,43 @@ def data_root() -> str:
 @pytest.fixture(scope="session")
 def spark():
     ckpt = tempfile.mkdtemp(prefix="oddsboard-test-")
-    session = local_session(4, app="oddsboard-tests", **{"spark__checkpoint__dir": ckpt})
+    session = local_session("*", app="oddsboard-tests", **{"spark__checkpoint__dir": ckpt})
     yield session
     session.stop()
 
 
+@pytest.fixture()
+def scratch(tmp_path) -> str:
+    """A fresh folder for files a test writes (pytest makes a new one per test)."""
+    return str(tmp_path)
+
+
+T0 = dt.datetime(2026, 10, 4, 17, 0)
+
+
+def payload(payload_id, event_id, books, sport="americanfootball_nfl", snapshot=T0, received=None, status=200):
+    """One odds payload row: ``books`` is a list of (key, title, [(market, [(name, description, price, point)])])."""
+    bookmakers = None
+    if books is not None:
+        bookmakers = [
+            (key, title, snapshot, [(mk, [tuple(o) for o in outs]) for mk, outs in markets])
+            for key, title, markets in books
+        ]
+    return (payload_id, event_id, sport, snapshot, received or snapshot + dt.timedelta(seconds=30), status, bookmakers)
+
+
+def payload_frame(spark, rows):
+    from oddsboard.sources.schemas import TABLES
+
+    return spark.createDataFrame(rows, TABLES["odds_payloads"])
+
+
+def table_frame(spark, name, rows):
+    from oddsboard.sources.schemas import TABLES
+
+    return spark.createDataFrame(rows, TABLES[name])
+
+
 @pytest.fixture(scope="session")
 def sf001() -> str:
     return os.path.join(data_root(), "sf0.001")
