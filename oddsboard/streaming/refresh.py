@@ -42,10 +42,22 @@ def snapshot_boards(payloads: DataFrame, targets: DataFrame) -> DataFrame:
     )
 
 
+PUBLISHED_SCHEMA = "sport_key string, snapshot_ts timestamp, version string"
+BOARD_SCHEMA = (
+    "sport_key string, snapshot_ts timestamp, event_id string, market_key string, name string, "
+    "description string, point double, n_books int, best_book string, best_odds int"
+)
+
+
+def board_version(snapshot_ts: F.Column) -> F.Column:
+    """Folder name of one snapshot's board (text, so partition discovery keeps it a string)."""
+    return F.concat(F.lit("snap-"), F.date_format(snapshot_ts, "yyyyMMdd'T'HHmmss"))
+
+
 def _published(spark: SparkSession, out: str) -> DataFrame | None:
-    """The published (sport, snapshot) table, or None before the first publication."""
+    """The published (sport, snapshot, version) pointers, or None before the first publication."""
     try:
-        return spark.read.parquet(f"{out}/published").cache()
+        return spark.read.schema(PUBLISHED_SCHEMA).parquet(f"{out}/published")
     except AnalysisException:
         return None
 
@@ -60,10 +72,15 @@ def start_board_refresh(
     files_per_batch: int = 1,
     available_now: bool = True,
 ):
-    """Stream manifest rows; per sport rebuild and overwrite the board when a newer snapshot lands.
-
-    The published (sport, snapshot) table lives next to the boards; a manifest row
-    older than or equal to the published snapshot changes nothing.
+    """Stream manifest rows; per sport rebuild and publish the board when a newer snapshot lands.
+
+    Each (sport, snapshot) board is written once into its own version folder
+    under ``out/boards`` and never changed afterwards; the small ``out/published``
+    table points at the current version of each sport.  A replayed micro-batch
+    rewrites the same version folder and the same pointers, so a restart after a
+    stop at any point publishes exactly what an uninterrupted run would.  A
+    snapshot whose board is empty publishes an empty board.  Manifest rows not
+    newer than the published snapshot change nothing.
     """
     from oddsboard.streaming.ingest import file_stream
 
@@ -77,17 +94,24 @@ def start_board_refresh(
             newest = newest.join(prev, "sport_key", "left").where(
                 F.col("prev_ts").isNull() | (F.col("snapshot_ts") > F.col("prev_ts"))
             ).drop("prev_ts")
-        targets = newest.cache()
-        if targets.isEmpty():
-            targets.unpersist()
+        # At most one row per sport.
+        chosen = newest.withColumn("version", board_version(F.col("snapshot_ts"))).collect()
+        if not chosen:
             return
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-        boards = snapshot_boards(payloads, targets)
-        boards.write.mode("overwrite").partitionBy("sport_key").parquet(f"{out}/boards")
-        merged = targets if published is None else published.join(targets, "sport_key", "left_anti").unionByName(targets)
+        targets = spark.createDataFrame(chosen, PUBLISHED_SCHEMA)
+        boards = snapshot_boards(payloads, targets.drop("version")).withColumn("version", board_version(F.col("snapshot_ts")))
+        (
+            boards.write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("sport_key", "version")
+            .parquet(f"{out}/boards")
+        )
+        kept = published.join(targets.select("sport_key"), "sport_key", "left_anti") if published is not None else None
+        merged = targets if kept is None else kept.unionByName(targets)
         merged.coalesce(1).write.mode("overwrite").parquet(f"{out}/published_next")
-        spark.read.parquet(f"{out}/published_next").write.mode("overwrite").parquet(f"{out}/published")
-        targets.unpersist()
+        spark.read.schema(PUBLISHED_SCHEMA).parquet(f"{out}/published_next").write.mode("overwrite").parquet(
+            f"{out}/published"
+        )
 
     writer = stream.writeStream.foreachBatch(refresh).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
@@ -95,5 +119,14 @@ def start_board_refresh(
 
 
 def read_boards(spark: SparkSession, out: str) -> DataFrame:
-    """The currently published boards of every sport."""
-    return spark.read.parquet(f"{out}/boards").select(*BOARD_COLUMNS)
+    """The currently published boards of every sport (only the published version folders are read)."""
+    published = _published(spark, out)
+    try:
+        boards = spark.read.parquet(f"{out}/boards")
+    except AnalysisException:
+        boards = None
+    if published is None or boards is None:
+        return spark.createDataFrame([], BOARD_SCHEMA)
+    return boards.join(published.select("sport_key", "version"), ["sport_key", "version"], "left_semi").select(
+        *BOARD_COLUMNS
+    )
