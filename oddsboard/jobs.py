@@ -11,12 +11,19 @@ defaults; call ``oddsboard.plans`` and ``oddsboard.operators`` directly for othe
 * profile-dependent operators run each sport with its own profile
   (football ``nfl``, basketball ``nba``, college ``cfb``, baseball ``mlb``).
 
+Slate boards are also published as wide headed CSV files under
+``<working folder>/published/<job name>`` (books as columns in code-point order);
+props and home-run boards keep the previous file when a slate yields no quotes,
+college boards write a header-only file.
+
 Streaming jobs run their stream to completion (``availableNow``) into a fresh
 folder under the session's working folder and return what they published.
 """
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,7 +36,7 @@ from oddsboard.operators.entities import resolve_entities as resolve
 from oddsboard.operators.game_lines import normalize_game_lines as normalize_lines
 from oddsboard.plans import home_runs, landing, lines, props, stored
 from oddsboard.plans.slates import default_slate_time
-from oddsboard.session import scratch_path
+from oddsboard.session import materialize, scratch_path, work_dir
 from oddsboard.operators.ordering import dense_index
 from oddsboard.sources import boards, curves, listings, manifest, pages, payloads, responses
 from oddsboard.sources.tables import read_table
@@ -69,38 +76,59 @@ def props_ev_leaders(spark: SparkSession, base: str) -> DataFrame:
 # ----------------------------------------------------------------- boards from feeds
 
 
+def _publish(spark, name, board, keys, metrics, metrics_first=False, keep_previous=True) -> DataFrame:
+    """Checkpoint a slate board, publish it as CSV and return it without its quote lists."""
+    from oddsboard.sources.sinks import publish_board
+
+    board = materialize(board)
+    path = os.path.join(work_dir(spark), "published", name)
+    publish_board(board, path, keys, metrics, metrics_first, keep_previous_when_empty=keep_previous)
+    return board.drop("quotes")
+
+
 def football_props_board(spark: SparkSession, base: str) -> DataFrame:
-    """Football props board from the newest football snapshot through the coming Monday."""
+    """Football props board from the default slate time through the coming Monday."""
     p, ev = _t(spark, base, "odds_payloads"), _t(spark, base, "sport_events")
-    return props.football_props_board(
-        ev, p, _t(spark, base, "threshold_ladders"), default_slate_time(p, ev, "americanfootball_nfl")
+    board = props.football_props_board(
+        ev, p, _t(spark, base, "threshold_ladders"), default_slate_time(p, ev, "americanfootball_nfl"), keep_quotes=True
     )
+    return _publish(spark, "football_props_board", board, props.PROP_BOARD_KEY, props.PROP_BOARD_METRICS)
 
 
 def basketball_props_board(spark: SparkSession, base: str) -> DataFrame:
-    """Basketball props board for the Eastern day of the newest basketball snapshot."""
+    """Basketball props board for the Eastern day of the default slate time."""
     p, ev = _t(spark, base, "odds_payloads"), _t(spark, base, "sport_events")
-    return props.basketball_props_board(
-        ev, p, _t(spark, base, "threshold_ladders"), default_slate_time(p, ev, "basketball_nba")
+    board = props.basketball_props_board(
+        ev, p, _t(spark, base, "threshold_ladders"), default_slate_time(p, ev, "basketball_nba"), keep_quotes=True
     )
+    return _publish(spark, "basketball_props_board", board, props.PROP_BOARD_KEY, props.PROP_BOARD_METRICS)
+
+
+LINE_BOARD_KEYS = ["event_id", "game", "kickoff_et", "bet_type", "selection", "opponent", "line"]
 
 
 def game_lines_board(spark: SparkSession, base: str) -> DataFrame:
-    """College game-line board for the Eastern day of the newest college snapshot."""
+    """College game-line board for the Eastern day of the default slate time."""
     p, ev = _t(spark, base, "odds_payloads"), _t(spark, base, "sport_events")
-    return lines.game_lines_board(ev, p, default_slate_time(p, ev, "americanfootball_ncaaf"))
+    board = lines.game_lines_board(ev, p, default_slate_time(p, ev, "americanfootball_ncaaf"), keep_quotes=True)
+    metrics = ["n_books", "best_book", "best_odds", "best_decimal", "avg_other_decimal"]
+    return _publish(spark, "game_lines_board", board, LINE_BOARD_KEYS, metrics, metrics_first=True, keep_previous=False)
 
 
 def game_lines_board_v1(spark: SparkSession, base: str) -> DataFrame:
-    """Older college board (spreads, totals, 1.02 flag) for the UTC day of the newest snapshot."""
+    """Older college board (spreads, totals, 1.02 flag) for the UTC day of the default slate time."""
     p, ev = _t(spark, base, "odds_payloads"), _t(spark, base, "sport_events")
-    return lines.game_lines_board_v1(ev, p, default_slate_time(p, ev, "americanfootball_ncaaf", "UTC"))
+    board = lines.game_lines_board_v1(ev, p, default_slate_time(p, ev, "americanfootball_ncaaf", "UTC"), keep_quotes=True)
+    metrics = ["n_books", "best_book", "best_odds", "best_decimal", "avg_other_decimal", "value_ratio", "value_flag"]
+    return _publish(spark, "game_lines_board_v1", board, LINE_BOARD_KEYS, metrics, keep_previous=False)
 
 
 def home_run_board(spark: SparkSession, base: str) -> DataFrame:
-    """Home-run board for the Eastern day of the newest baseball snapshot."""
+    """Home-run board for the Eastern day of the default slate time."""
     p, ev = _t(spark, base, "odds_payloads"), _t(spark, base, "sport_events")
-    return home_runs.home_run_board(ev, p, default_slate_time(p, ev, "baseball_mlb"))
+    board = home_runs.home_run_board(ev, p, default_slate_time(p, ev, "baseball_mlb"), keep_quotes=True)
+    metrics = ["n_books", "best_book", "best_odds", "value", "value_flag"]
+    return _publish(spark, "home_run_board", board, ["player", "bet_type"], metrics)
 
 
 # ----------------------------------------------------------------- boards from stored files
@@ -157,7 +185,7 @@ def union_sources(spark: SparkSession, base: str) -> DataFrame:
 
 def resolve_entities(spark: SparkSession, base: str) -> DataFrame:
     """Raw page quotes with canonical player, bet type and book."""
-    raw = pages.union_sources(_t(spark, base, "book_pages"))
+    raw = materialize(pages.union_sources(_t(spark, base, "book_pages")))
     return resolve(raw, _t(spark, base, "name_aliases")).select(
         "page_id", "position", "book", "raw_player", "canonical_player", "bet_type", "odds"
     )

@@ -101,7 +101,7 @@ def board_bets(board_files: DataFrame, profiles: Sequence[str] | None = None) ->
 def unpivot_board(board_files: DataFrame) -> DataFrame:
     """One quote per (board, row, book) whose cell is a non-zero number."""
     bets = board_bets(board_files)
-    return bets.select("board_id", "row_no", "profile", F.inline("quotes")).select(
+    return bets.select("board_id", "row_no", "profile", F.inline_outer("quotes")).where(F.col("book").isNotNull()).select(
         "board_id", "row_no", "book", "price", "profile"
     )
 

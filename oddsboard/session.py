@@ -75,3 +75,14 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     target = os.path.join(work_dir(spark), "checkpoints")
     sc.setCheckpointDir(target)
     return target
+
+
+def materialize(df):
+    """Cut ``df``'s lineage with a reliable checkpoint in the working folder.
+
+    Used where a costly intermediate result is read twice (for example an
+    aggregate that is joined back onto its own input), so the work behind it
+    runs once and a lost executor does not force it to run again.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

@@ -57,9 +57,13 @@ def board_rows(board_files: DataFrame) -> DataFrame:
     exploded = with_header.select(
         "board_id", "profile", "written_at", "header", F.posexplode("data").alias("pos", "line")
     )
-    fields = csv_fields(F.col("line"))
-    cells = F.transform("header", lambda h, i: F.get(fields, i))
-    return exploded.select(
+    # Each line is split once, in its own projection; aligning the fields with the
+    # header then reads that array instead of splitting the line again per column.
+    parsed = exploded.select(
+        "board_id", "profile", "written_at", "pos", "header", csv_fields(F.col("line")).alias("fields")
+    )
+    cells = F.transform("header", lambda h, i: F.get(F.col("fields"), i))
+    return parsed.select(
         "board_id",
         "profile",
         "written_at",

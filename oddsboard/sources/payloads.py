@@ -90,9 +90,13 @@ def outcome_rows(payloads: DataFrame, keep_null_price: bool = False) -> DataFram
     if not keep_null_price:
         flat = F.filter(flat, lambda o: o["price"].isNotNull())
     extra = [c for c in ("sport_key", "snapshot_ts", "received_at") if c in payloads.columns]
+    # The outer form keeps Spark from inferring a non-empty filter on ``flat`` below
+    # the generator, which would build the flattened array a second time; the one
+    # all-null row it gives a payload without outcomes is dropped right after.
     return (
         payloads.where(F.col("http_status") == 200)
-        .select("payload_id", "event_id", *extra, F.inline(flat))
+        .select("payload_id", "event_id", *extra, F.inline_outer(flat))
+        .where(F.col("book_pos").isNotNull())
     )
 
 

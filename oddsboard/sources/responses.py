@@ -39,12 +39,13 @@ def response_rows(responses: DataFrame) -> DataFrame:
     """One row per data row of every readable response: header and trimmed cells aligned."""
     tables = response_tables(responses).where(F.size("header") >= 2)
     exploded = tables.select("response_id", "header", F.posexplode("rows").alias("pos", "line"))
-    fields = csv_fields(F.col("line"))
-    return exploded.select(
+    # Split each line once before aligning its fields with the header.
+    parsed = exploded.select("response_id", "pos", "header", csv_fields(F.col("line")).alias("fields"))
+    return parsed.select(
         "response_id",
         (F.col("pos") + 1).cast("int").alias("row_no"),
         "header",
-        F.transform("header", lambda h, i: strip_ws(F.get(fields, i))).alias("cells"),
+        F.transform("header", lambda h, i: strip_ws(F.get(F.col("fields"), i))).alias("cells"),
     )
 
 
