@@ -96,10 +96,13 @@ def fit_vig_curves(outcomes: DataFrame, prior: float = DEFAULT_PRIOR) -> DataFra
     ``lambda`` is the shrinkage strength relative to the book's sample
     (``prior / n``); a book with no solvable fit takes the pooled curve.
     """
+    from oddsboard.session import materialize
+
     quotes = two_sided_quotes(outcomes)
     names = ["n", "m", "m2", "m3", "m4", "v", "vm", "vm2"]
-    per_book = _sums(quotes, ["book"])
-    pooled = _sums(quotes.withColumn("book", F.lit(POOLED)), ["book"])
+    # One row of sums per book, computed once; the pool's sums are their totals.
+    per_book = materialize(_sums(quotes, ["book"]))
+    pooled = per_book.agg(*[F.sum(k).alias(k) for k in names]).withColumn("book", F.lit(POOLED))
     pa, pb, pc = _solve({k: F.col(k) for k in names})
     # The pooled fit is one row of three numbers; it is read back as scalars.
     pooled_fit = pooled.select(pa.alias("a"), pb.alias("b"), pc.alias("c"), F.col("n").cast("bigint").alias("n")).first()

@@ -14,6 +14,22 @@ def table_path(base: str, name: str) -> str:
     return os.path.join(base, f"{name}.parquet")
 
 
+# Tables whose rows each expand into many rows (nested payloads, whole pages).
+EXPANDING_TABLES = {"odds_payloads", "book_pages"}
+
+
 def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
-    """Parquet scan of ``name`` with its declared schema (filters and columns push down)."""
-    return spark.read.schema(TABLES[name]).parquet(table_path(base, name))
+    """Parquet scan of ``name`` with its declared schema (filters and columns push down).
+
+    A row of an expanding table turns into hundreds of rows downstream, so when
+    its scan has fewer input splits than the session has cores (a small table in
+    a few large row groups) the rows are spread round-robin over that many
+    partitions first.  Large tables already scan in many splits and are read as
+    they are, without any shuffle of the raw rows.
+    """
+    df = spark.read.schema(TABLES[name]).parquet(table_path(base, name))
+    if name in EXPANDING_TABLES:
+        cores = spark.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < cores:
+            df = df.repartition(cores)
+    return df

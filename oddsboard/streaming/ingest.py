@@ -28,6 +28,11 @@ STREAM_QUOTE_COLUMNS = [
 
 def _batch_writer(out: str, build):
     def write(batch: DataFrame, batch_id: int) -> None:
+        # A micro-batch of a few large files arrives in few partitions; each row
+        # expands into many, so spread the batch over the session's cores first.
+        cores = batch.sparkSession.sparkContext.defaultParallelism
+        if batch.rdd.getNumPartitions() < cores:
+            batch = batch.repartition(cores)
         batch.persist()
         try:
             for name, frame in build(batch).items():
