@@ -52,7 +52,7 @@ def _bets(spark, prices, names=None):
 
 
 def test_value_ratio_example(spark):
-    # The contract's example: 105, 115, 115, -105 give the second book and ratio 1.048375.
+    # Prices 105, 115, 115, -105 in book order: the second book wins the tie and the ratio is 1.048375.
     row = _bets(spark, [105, 115, 115, -105]).first()
     assert row["best_book"] == "BookB"
     assert row["value_ratio"] == pytest.approx(1.048375, abs=1e-6)
