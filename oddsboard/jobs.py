@@ -210,8 +210,15 @@ def matched_value_board(spark: SparkSession, base: str) -> DataFrame:
 
 
 def odds_landing_ingest(spark: SparkSession, base: str) -> DataFrame:
-    """The validated long quote table of every usable outcome, with the event start."""
-    return landing.landed_quotes(_t(spark, base, "sport_events"), _t(spark, base, "odds_payloads"))
+    """The validated long quote table of every usable outcome, with the event start.
+
+    It is written with its quarantine under ``<working folder>/landing``,
+    partitioned by sport and snapshot date; a rerun replaces the partitions it
+    produces, so the table never holds a row twice.  The rows read back are
+    returned.
+    """
+    out = os.path.join(work_dir(spark), "landing")
+    return landing.write_landing(_t(spark, base, "sport_events"), _t(spark, base, "odds_payloads"), out)
 
 
 def landing_quality_report(spark: SparkSession, base: str) -> DataFrame:
