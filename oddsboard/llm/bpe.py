@@ -29,7 +29,7 @@ SPLIT = regex.compile(
     r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"
 )
 #: Encoded pieces kept per worker; the store starts afresh when it is full.
-KEPT_PIECES = 700_000
+KEPT_PIECES = 1_100_000
 
 
 def byte_characters() -> dict[str, int]:
