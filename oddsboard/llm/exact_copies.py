@@ -11,10 +11,10 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from oddsboard.llm.frames import SPACE, documents, saved
+from oddsboard.llm.frames import SPACE, documents, only_kept, saved
 
 #: Characters of a block.  Most texts are one block; only longer ones need the pairing.
 BLOCK_CHARS = 4096
@@ -118,16 +118,7 @@ def find_copies(docs: DataFrame, **options) -> DataFrame:
 
 def without_copies(docs: DataFrame, **options) -> DataFrame:
     """``docs``, all columns, with one row of each group of equal texts."""
-    kept = (
-        find_copies(docs, **options)
-        .where("kept")
-        .select(F.col("doc_id").alias("__doc"), F.col("raw_hash").alias("__hash"))
-    )
-    same = F.col("__id").eqNullSafe(F.col("__doc")) & (F.col("__text") == F.col("__hash"))
-    matched = docs.withColumns({"__id": F.col("doc_id"), "__text": F.xxhash64("text")}).join(kept, same, "left_semi")
-    # Only rows that repeat both id and text are left to tell apart here.
-    nth = F.row_number().over(Window.partitionBy("__id", "__text").orderBy("__id"))
-    return matched.withColumn("__nth", nth).where("__nth = 1").select(*docs.columns)
+    return only_kept(docs, find_copies(docs, **options))
 
 
 def copies_of_documents(spark: SparkSession, folder: str) -> DataFrame:

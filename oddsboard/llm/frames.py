@@ -73,3 +73,16 @@ def running_totals(df: DataFrame, order: list[Column], measures: dict[str, Colum
     return joined.select(
         *df.columns, *[(F.col(f"__m_{n}_before") + F.col(f"__m_{n}_within")).alias(n) for n in measures]
     )
+
+
+def only_kept(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """The rows of ``docs``, all columns, that ``verdicts`` (doc_id, raw_hash, kept) keeps.
+
+    Rows are found by doc_id and the hash of their text; of rows that repeat both, one stays.
+    """
+    kept = verdicts.where("kept").select(F.col("doc_id").alias("__doc"), F.col("raw_hash").alias("__hash"))
+    keyed = docs.withColumns({"__id": F.col("doc_id"), "__text": F.xxhash64("text")})
+    same = F.col("__id").eqNullSafe(F.col("__doc")) & (F.col("__text") == F.col("__hash"))
+    nth = F.row_number().over(Window.partitionBy("__id", "__text").orderBy("__id"))
+    matched = keyed.join(kept, same, "left_semi").withColumn("__nth", nth)
+    return matched.where("__nth = 1").select(*docs.columns)

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from oddsboard.llm.components import components
-from oddsboard.llm.frames import documents, saved
+from oddsboard.llm.frames import documents, only_kept, saved
 from oddsboard.llm.shingles import mixed, shingle_sets
 
 THRESHOLD = 0.8
@@ -283,6 +283,11 @@ def near_copies(
     )
 
 
+def without_near_copies(docs: DataFrame, **options) -> DataFrame:
+    """``docs``, all columns, with one row of each class of near copies."""
+    return only_kept(docs, near_copies(docs, **options))
+
+
 def near_copies_of_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The class of near copies and the number of links of every document of the corpus."""
     return near_copies(documents(spark, folder))
