@@ -29,7 +29,7 @@ SPLIT = regex.compile(
     r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"
 )
 #: Encoded pieces kept per worker; the store starts afresh when it is full.
-KEPT_PIECES = 1_100_000
+KEPT_PIECES = 400_000
 
 
 def byte_characters() -> dict[str, int]:
@@ -109,7 +109,7 @@ class PrefixEncoder:
             token = self.text_of[number].decode("latin-1")
             self.endings.add_word(token, (len(token), number))
         self.endings.make_automaton()
-        self.fits = lru_cache(1_000_000)(lambda a, b: not self._joined_before(a, b, len(self.rank_of_pair)))
+        self.fits = lru_cache(250_000)(lambda a, b: not self._joined_before(a, b, len(self.rank_of_pair)))
         self.other_words = lru_cache(50_000)(self.word)
         self.pieces = PieceStore(self._split_and_encode)
         self.specials = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")") if self.special else None
