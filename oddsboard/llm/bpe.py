@@ -64,12 +64,6 @@ class PieceStore(dict):
         ids = self[piece] = self.encode(" " + piece)
         return ids
 
-    def keep(self, encoded: dict[str, bytes]) -> None:
-        """Add pieces encoded elsewhere."""
-        if len(self) + len(encoded) > KEPT_PIECES:
-            self.clear()
-        self.update(encoded)
-
     def ids(self, text: str) -> bytes:
         first, *rest = text.split(" ")
         if rest and (not first or first[-1].isspace()):
@@ -80,14 +74,49 @@ class PieceStore(dict):
             return self.encode(text)
 
 
-class PrefixEncoder:
+class WordEncoder:
+    """Encodes texts word by word; ``word`` gives the ids of one word of the split."""
+
+    def __init__(self, special: dict[str, int]):
+        self.special = special
+        self.specials = regex.compile("(" + "|".join(map(regex.escape, special)) + ")") if special else None
+        self.pieces = PieceStore(self._split_and_encode)
+        self.other_words = lru_cache(50_000)(self.word)
+
+    def word(self, word: str) -> bytes:
+        """Ids of one word, as little-endian 32-bit integers."""
+        raise NotImplementedError
+
+    def _split_and_encode(self, text: str) -> bytes:
+        words = SPLIT.findall(text)
+        if len(words) == 1:
+            return self.word(text)
+        pieces, out = self.pieces, []
+        for word in words:
+            if word[0] == " " and len(word) > 1 and not word[-1].isspace():
+                out.append(pieces[word[1:]])
+            else:
+                out.append(self.other_words(word))
+        return b"".join(out)
+
+    def encode(self, text: str) -> bytes:
+        """Ids of a text as little-endian 32-bit integers; special tokens in it are recognised."""
+        if not self.specials or not self.specials.search(text):
+            return self.pieces.ids(text)
+        parts = self.specials.split(text)
+        return b"".join(
+            np.array([self.special[p]], "<u4").tobytes() if i % 2 else self.pieces.ids(p) for i, p in enumerate(parts)
+        )
+
+
+class PrefixEncoder(WordEncoder):
     """Encoder and decoder of one vocabulary file (the JSON of a byte-level BPE tokenizer)."""
 
     def __init__(self, description: str):
         described = json.loads(description)
         bytes_of = byte_characters()
         vocabulary = described["model"]["vocab"]
-        self.special = {t["content"]: t["id"] for t in described["added_tokens"]}
+        super().__init__({t["content"]: t["id"] for t in described["added_tokens"]})
         size = max([*vocabulary.values(), *self.special.values()]) + 1
         self.text_of = [b""] * size
         for token, number in vocabulary.items():
@@ -110,9 +139,6 @@ class PrefixEncoder:
             self.endings.add_word(token, (len(token), number))
         self.endings.make_automaton()
         self.fits = lru_cache(250_000)(lambda a, b: not self._joined_before(a, b, len(self.rank_of_pair)))
-        self.other_words = lru_cache(50_000)(self.word)
-        self.pieces = PieceStore(self._split_and_encode)
-        self.specials = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")") if self.special else None
 
     def _joined_before(self, a: int, b: int, limit: int) -> bool:
         """Whether a merge of rank below ``limit`` joins the end of ``a`` with the start of ``b``.
@@ -135,7 +161,6 @@ class PrefixEncoder:
             _, last, until_a = self.made_from[last]
 
     def word(self, word: str) -> bytes:
-        """Ids of one word of the split, as little-endian 32-bit integers."""
         raw, fits = word.encode().decode("latin-1"), self.fits
         last_token, length_of = [-1] * (len(raw) + 1), [0] * (len(raw) + 1)
         for end, (length, token) in self.endings.iter(raw):
@@ -150,27 +175,6 @@ class PrefixEncoder:
             at -= length_of[at]
         return pack(f"<{len(ids)}I", *ids[::-1])
 
-    def _split_and_encode(self, text: str) -> bytes:
-        words = SPLIT.findall(text)
-        if len(words) == 1:
-            return self.word(text)
-        pieces, out = self.pieces, []
-        for word in words:
-            if word[0] == " " and len(word) > 1 and not word[-1].isspace():
-                out.append(pieces[word[1:]])
-            else:
-                out.append(self.other_words(word))
-        return b"".join(out)
-
-    def encode(self, text: str) -> bytes:
-        """Ids of a text as little-endian 32-bit integers; special tokens in it are recognised."""
-        if not self.specials or not self.specials.search(text):
-            return self.pieces.ids(text)
-        parts = self.specials.split(text)
-        return b"".join(
-            np.array([self.special[p]], "<u4").tobytes() if i % 2 else self.pieces.ids(p) for i, p in enumerate(parts)
-        )
-
     def decode(self, ids: bytes) -> str:
         """The text of ids written by ``encode``; bytes that are no text become U+FFFD."""
         return b"".join(map(self.text_of.__getitem__, np.frombuffer(ids, "<u4").tolist())).decode("utf-8", "replace")

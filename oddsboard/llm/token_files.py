@@ -19,6 +19,7 @@ import os
 import uuid
 from collections.abc import Iterator
 from functools import lru_cache
+from struct import pack
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +27,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from oddsboard.llm.bpe import PieceStore, tokenizer_description
+from oddsboard.llm.bpe import WordEncoder, byte_characters, tokenizer_description
 from oddsboard.llm.frames import documents
 from oddsboard.session import work_dir
 
@@ -38,45 +39,21 @@ FREQUENT = 0.002
 END = 0
 
 
-class LibraryEncoder:
-    """The tokenizers library with a store of pieces already encoded."""
+class LibraryEncoder(WordEncoder):
+    """The BPE model of the tokenizers library, asked once for each word that a worker sees."""
 
     def __init__(self, description: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one worker per core
         from tokenizers import Tokenizer
 
-        self.tokenizer = Tokenizer.from_str(description)
-        self.tokenizer.no_truncation()
-        self.tokenizer.no_padding()
-        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.pieces = PieceStore(self.whole)
-        vocabulary = self.tokenizer.get_vocab()
-        self.bytes_of = np.zeros(max(vocabulary.values()) + 1, np.int64)  # one character of a token is one byte
-        self.bytes_of[list(vocabulary.values())] = [len(token) for token in vocabulary]
-
-    def _ids(self, text: str) -> np.ndarray:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
-
-    def whole(self, text: str) -> bytes:
-        return self._ids(text).tobytes()
-
-    def learn(self, pieces: list[str]) -> None:
-        """Encode new pieces in one go, as one text, and cut the ids where the pieces end."""
-        ids = self._ids("".join(" " + piece for piece in pieces))
-        ends = np.cumsum([1 + len(piece.encode()) for piece in pieces])
-        cuts = 4 * (np.searchsorted(np.cumsum(self.bytes_of[ids]), ends) + 1)
-        joined, begin = ids.tobytes(), 0
-        encoded = {}
-        for piece, end in zip(pieces, cuts.tolist()):
-            encoded[piece], begin = joined[begin:end], end
-        self.pieces.keep(encoded)
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        plain = [not any(s in text for s in self.special) for text in texts]
-        new = set().union(*(text.split(" ") for text, p in zip(texts, plain) if p)).difference(self.pieces)
-        if new := [piece for piece in new if piece and not piece[-1].isspace()]:
-            self.learn(new)
-        return [self.pieces.ids(text) if p else self.whole(text) for text, p in zip(texts, plain)]
+        tokenizer = Tokenizer.from_str(description)
+        super().__init__({t.content: i for i, t in tokenizer.get_added_tokens_decoder().items()})
+        self.model, self.size = tokenizer.model, tokenizer.get_vocab_size(with_added_tokens=True)
+        self.characters = {byte: character for character, byte in byte_characters().items()}
+
+    def word(self, word: str) -> bytes:
+        ids = [t.id for t in self.model.tokenize(word.encode().decode("latin-1").translate(self.characters))]
+        return pack(f"<{len(ids)}I", *ids)
 
 
 @lru_cache(2)
@@ -192,13 +169,13 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str | None = None,
 
     def shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, part = _library(shared.value), TaskContext.get().partitionId()
-        first_rule = encoder.tokenizer.get_vocab_size(with_added_tokens=True)
+        first_rule = encoder.size
         end = np.array([END], "<u4").tobytes()
         shard, start, held, doc_ids, texts = 0, 0, 0, [], []
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
                 rows = batch.slice(at, 500)
-                encoded = encoder.encode(rows.column("text").to_pylist())
+                encoded = map(encoder.encode, rows.column("text").to_pylist())
                 for doc_id, ids in zip(rows.column("doc_id").to_pylist(), encoded):
                     doc_ids.append(doc_id)
                     texts.append(ids + end)
