@@ -213,9 +213,8 @@ def odds_landing_ingest(spark: SparkSession, base: str) -> DataFrame:
     """The validated long quote table of every usable outcome, with the event start.
 
     It is written with its quarantine under ``<working folder>/landing``,
-    partitioned by sport and snapshot date; a rerun replaces the partitions it
-    produces, so the table never holds a row twice.  The rows read back are
-    returned.
+    partitioned by sport and snapshot date; a rerun replaces the table, so it holds
+    the rows of the last input only.  The rows read back are returned.
     """
     out = os.path.join(work_dir(spark), "landing")
     return landing.write_landing(_t(spark, base, "sport_events"), _t(spark, base, "odds_payloads"), out)
@@ -303,7 +302,7 @@ def refresh_board_stream(spark: SparkSession, base: str) -> DataFrame:
 
     out = scratch_path(spark, "streams", "boards")
     q = start_board_refresh(
-        spark, base, _t(spark, base, "odds_payloads"), f"{out}/data", f"{out}/checkpoint", "snapshot_manifest.parquet"
+        spark, base, lambda: _t(spark, base, "odds_payloads"), f"{out}/data", f"{out}/checkpoint", "snapshot_manifest.parquet"
     )
     q.awaitTermination()
     return read_boards(spark, f"{out}/data")

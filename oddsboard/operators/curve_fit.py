@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from oddsboard.functions.names import props_name
-from oddsboard.functions.odds import american_from_prob, implied_prob
+from oddsboard.functions.odds import implied_prob
 
 DEFAULT_PRIOR = 1000.0
 POOLED = "_pooled"
@@ -55,14 +55,16 @@ def two_sided_quotes(outcomes: DataFrame) -> DataFrame:
             )
         ),
     )
-    f = american_from_prob(F.col("p"))
     m = F.abs(F.col("o"))
-    vig = F.when(F.col("o") > 0, F.abs(f) - m).otherwise(m - F.abs(f))
+    # The fair odds keep the sign of the quote, also where a near-even favourite is below one half.
+    odds_against = 100 * (1 - F.col("p")) / F.col("p")
+    odds_on = 100 * F.col("p") / (1 - F.col("p"))
+    vig = F.when(F.col("o") > 0, odds_against - m).otherwise(m - odds_on)
     return both.where((F.col("p") > 0) & (F.col("p") < 1)).select("book", m.alias("m"), vig.alias("vig"))
 
 
 def _solve(s: dict[str, Column]) -> tuple[Column, Column, Column]:
-    """Solve the 3x3 normal equations of vig = a + b m + c m^2 by Cramer's rule."""
+    """Solve the 3x3 normal equations of vig = a + b m + c m^2 by Cramer's rule; null if there is no single solution."""
     n, s1, s2, s3, s4 = s["n"], s["m"], s["m2"], s["m3"], s["m4"]
     t0, t1, t2 = s["v"], s["vm"], s["vm2"]
 
@@ -70,9 +72,9 @@ def _solve(s: dict[str, Column]) -> tuple[Column, Column, Column]:
         return a11 * (a22 * a33 - a23 * a32) - a12 * (a21 * a33 - a23 * a31) + a13 * (a21 * a32 - a22 * a31)
 
     d = det(n, s1, s2, s1, s2, s3, s2, s3, s4)
-    a = det(t0, s1, s2, t1, s2, s3, t2, s3, s4) / d
-    b = det(n, t0, s2, s1, t1, s3, s2, t2, s4) / d
-    c = det(n, s1, t0, s1, s2, t1, s2, s3, t2) / d
+    a = F.try_divide(det(t0, s1, s2, t1, s2, s3, t2, s3, s4), d)
+    b = F.try_divide(det(n, t0, s2, s1, t1, s3, s2, t2, s4), d)
+    c = F.try_divide(det(n, s1, t0, s1, s2, t1, s2, s3, t2), d)
     return a, b, c
 
 

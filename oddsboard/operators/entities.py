@@ -1,10 +1,10 @@
 """Entity resolution: one canonical player name and bet type across books.
 
 Names are folded to a key (case, accents, punctuation, generational suffixes),
-curated aliases are applied, and spellings that share a first initial and a
-surname key are grouped; each group takes its most frequent full spelling.
-Everything is an aggregation by key, so no pairwise comparison is needed and a
-very common name only makes one group larger, which partial aggregation absorbs.
+curated aliases are applied, and a full name that differs from a more frequent one
+by a single letter is taken for a misspelling of it.  Two names are that close only
+if they are equal after one letter is left out of either, so close names are found by
+joining on those shortened forms, never by comparing all names.
 """
 
 from __future__ import annotations
@@ -18,6 +18,8 @@ from oddsboard.functions.text import strip_ws
 
 # Generational suffixes that do not tell two players apart in feeds.
 NAME_SUFFIXES = ["jr", "sr", "ii", "iii", "iv", "v"]
+# Shorter names are too often close to each other by chance.
+MISSPELT_CHARS = 8
 HOME_RUN_BET = "To Hit 1+ HR"
 
 
@@ -44,11 +46,31 @@ def name_key(name: Column) -> Column:
     return strip_ws(F.regexp_replace(strip_ws(words), pattern, ""))
 
 
-def block_key(key: Column) -> Column:
-    """First initial plus surname of a folded name ('r norjokuka')."""
-    first = F.substring(F.split(key, " ").getItem(0), 1, 1)
-    last = F.element_at(F.split(key, " "), -1)
-    return F.when(key == "", F.lit(None)).otherwise(F.concat_ws(" ", first, last))
+def misspellings(names: DataFrame, known: DataFrame) -> DataFrame:
+    """(player_key, right_key) of the names that are a misspelling of another.
+
+    ``names`` has player_key and n, how often it occurs; ``known`` holds the keys of curated
+    names, which are never changed.  A misspelling has at least MISSPELT_CHARS characters,
+    is one letter off and rarer than the right name, which is no misspelling itself.
+    """
+    key = F.col("player_key")
+    shortened = F.transform(
+        F.sequence(F.lit(1), F.length(key)), lambda i: F.concat(F.substring(key, F.lit(1), i - 1), F.substring(key, i + 1, F.length(key)))
+    )
+    forms = names.where(F.length(key) >= MISSPELT_CHARS).select(
+        "player_key", "n", F.explode(F.array_distinct(F.concat(F.array(key), shortened))).alias("form")
+    )
+    weight = F.struct("n", "player_key")
+    most = forms.groupBy("form").agg(F.max(weight).alias("right"))
+    close = (
+        forms.join(most, "form")
+        .where((F.col("right.n") > F.col("n")) & (F.levenshtein("player_key", F.col("right.player_key")) == 1))
+        .groupBy("player_key")
+        .agg(F.max("right").alias("right"))
+        .select("player_key", F.col("right.player_key").alias("right_key"))
+        .join(known, "player_key", "left_anti")
+    )
+    return close.join(close.select(F.col("player_key").alias("right_key")), "right_key", "left_anti")
 
 
 def canonical_aliases(aliases: DataFrame, kind: str) -> DataFrame:
@@ -73,12 +95,11 @@ def bet_type_rule(bet_type: Column) -> Column:
 def resolve_entities(quotes: DataFrame, aliases: DataFrame) -> DataFrame:
     """Add ``canonical_player``, canonical ``bet_type`` and canonical ``book`` to raw quotes.
 
-    ``quotes`` need player, bet_type and book.  The alias tables are small curated
-    rule tables and are broadcast.
+    ``quotes`` need player, bet_type and book.  Every name takes its most frequent spelling.
     """
-    players = F.broadcast(canonical_aliases(aliases, "player").withColumnRenamed("canonical", "alias_player"))
-    bets = F.broadcast(canonical_aliases(aliases, "bet_type").withColumnRenamed("canonical", "alias_bet"))
-    books = F.broadcast(canonical_aliases(aliases, "book").withColumnRenamed("canonical", "alias_book"))
+    players = canonical_aliases(aliases, "player").withColumnRenamed("canonical", "alias_player")
+    bets = canonical_aliases(aliases, "bet_type").withColumnRenamed("canonical", "alias_bet")
+    books = canonical_aliases(aliases, "book").withColumnRenamed("canonical", "alias_book")
     q = (
         quotes.withColumn("raw_player", F.col("player"))
         .withColumn("pkey", name_key(F.col("player")))
@@ -86,17 +107,27 @@ def resolve_entities(quotes: DataFrame, aliases: DataFrame) -> DataFrame:
         .drop("akey")
         .withColumn("named", F.coalesce(F.col("alias_player"), strip_ws(F.col("player"))))
         .withColumn("player_key", name_key(F.col("named")))
-        .withColumn("block", block_key(F.col("player_key")))
     )
     q = q.join(bets, name_key(F.col("bet_type")) == bets["akey"], "left").drop("akey")
     q = q.join(books, F.lower(F.col("book")) == books["akey"], "left").drop("akey")
-    spellings = q.groupBy("block", "named").agg(F.count("*").alias("n"), F.max(F.length("named")).alias("len"))
-    canonical = spellings.groupBy("block").agg(
+    spellings = q.groupBy("player_key", "named").agg(F.count("*").alias("n"), F.max(F.length("named")).alias("len"))
+    canonical = spellings.groupBy("player_key").agg(
+        F.sum("n").alias("n"),
         F.min_by(
             "named", F.struct((-F.col("n")).alias("n"), (-F.col("len")).alias("len"), F.col("named"))
-        ).alias("canonical_player")
+        ).alias("canonical_player"),
+    )
+    known = players.select(name_key(F.col("alias_player")).alias("player_key"))
+    wrong = misspellings(canonical.select("player_key", "n"), known)
+    right = canonical.select(F.col("player_key").alias("right_key"), "canonical_player")
+    names = (
+        canonical.select("player_key")
+        .join(wrong, "player_key", "left")
+        .withColumn("right_key", F.coalesce("right_key", "player_key"))
+        .join(right, "right_key")
+        .drop("right_key")
     )
-    out = q.join(canonical, "block", "left")
+    out = q.join(names, "player_key", "left")
     return out.select(
         *[c for c in quotes.columns if c not in ("bet_type", "book")],
         F.coalesce(F.col("alias_book"), F.col("book")).alias("book"),

@@ -30,7 +30,7 @@ def response_tables(responses: DataFrame) -> DataFrame:
     return responses.select(
         "response_id",
         "requested_at",
-        F.transform(csv_fields(F.element_at(lines, 1)), lambda h: strip_ws(h)).alias("header"),
+        F.transform(csv_fields(F.get(lines, F.lit(0))), lambda h: strip_ws(h)).alias("header"),
         F.slice(lines, 2, 1 << 30).alias("rows"),
     )
 
@@ -63,6 +63,6 @@ def rejected_responses(responses: DataFrame) -> DataFrame:
     """Responses whose table has fewer than two header columns (for example an apology)."""
     return (
         response_tables(responses)
-        .where(F.size("header") < 2)
+        .where(F.coalesce(F.size("header"), F.lit(0)) < 2)
         .select("response_id", "requested_at", F.lit("fewer than two columns").alias("reason"))
     )

@@ -28,11 +28,6 @@ STREAM_QUOTE_COLUMNS = [
 
 def _batch_writer(out: str, build):
     def write(batch: DataFrame, batch_id: int) -> None:
-        # A micro-batch of a few large files arrives in few partitions; each row
-        # expands into many, so spread the batch over the session's cores first.
-        cores = batch.sparkSession.sparkContext.defaultParallelism
-        if batch.rdd.getNumPartitions() < cores:
-            batch = batch.repartition(cores)
         batch.persist()
         try:
             for name, frame in build(batch).items():
@@ -43,14 +38,15 @@ def _batch_writer(out: str, build):
     return write
 
 
-def file_stream(spark: SparkSession, table: str, folder: str, pattern: str, files_per_batch: int) -> DataFrame:
-    """A parquet file stream of one landed table: files matching ``pattern`` in ``folder``."""
-    return (
-        spark.readStream.schema(TABLES[table])
-        .option("pathGlobFilter", pattern)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(folder)
-    )
+def file_stream(spark: SparkSession, table: str, folder: str, pattern: str, files_per_batch: int | None = None) -> DataFrame:
+    """A parquet file stream of one landed table: files matching ``pattern`` in ``folder``.
+
+    A batch takes all files that have landed, or at most ``files_per_batch`` of them.
+    """
+    reader = spark.readStream.schema(TABLES[table]).option("pathGlobFilter", pattern)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(folder)
 
 
 def start_quote_ingest(
@@ -59,7 +55,7 @@ def start_quote_ingest(
     out: str,
     checkpoint: str,
     pattern: str = "*.parquet",
-    files_per_batch: int = 1,
+    files_per_batch: int | None = None,
     available_now: bool = True,
 ):
     """Stream payload files into ``out/quotes`` and ``out/quarantine``; returns the running query.
@@ -89,7 +85,7 @@ def start_page_ingest(
     out: str,
     checkpoint: str,
     pattern: str = "*.parquet",
-    files_per_batch: int = 1,
+    files_per_batch: int | None = None,
     available_now: bool = True,
 ):
     """Stream stored pages into ``out/page_quotes``: the union of every layout's quotes."""

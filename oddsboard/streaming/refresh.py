@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,7 +33,7 @@ def snapshot_boards(payloads: DataFrame, targets: DataFrame) -> DataFrame:
         "price", F.col("price").cast("int")
     ).where(F.col("price") != 0)
     per_book = quotes.repartition(*SNAPSHOT_BET).groupBy(*SNAPSHOT_BET, "book").agg(
-        F.max_by("price", decimal_odds(F.col("price"))).alias("price")
+        F.max_by("price", F.struct(decimal_odds(F.col("price")), F.col("price"))).alias("price")
     )
     bets = bet_quotes(per_book, SNAPSHOT_BET).withColumn("_best", best_of(F.col("quotes"), "book"))
     return bets.select(
@@ -55,29 +57,32 @@ def board_version(snapshot_ts: F.Column) -> F.Column:
 
 
 def _published(spark: SparkSession, out: str) -> DataFrame | None:
-    """The published (sport, snapshot, version) pointers, or None before the first publication."""
+    """The newest (sport, snapshot, version) pointer of each sport, or None before the first publication."""
     try:
-        return spark.read.schema(PUBLISHED_SCHEMA).parquet(f"{out}/published")
+        pointers = spark.read.schema(PUBLISHED_SCHEMA).parquet(f"{out}/published")
     except AnalysisException:
         return None
+    newest = pointers.groupBy("sport_key").agg(F.max(F.struct("snapshot_ts", "version")).alias("newest"))
+    return newest.select("sport_key", "newest.*")
 
 
 def start_board_refresh(
     spark: SparkSession,
     folder: str,
-    payloads: DataFrame,
+    read_payloads: Callable[[], DataFrame],
     out: str,
     checkpoint: str,
     pattern: str = "*.parquet",
-    files_per_batch: int = 1,
+    files_per_batch: int | None = None,
     available_now: bool = True,
 ):
     """Stream manifest rows; per sport rebuild and publish the board when a newer snapshot lands.
 
     Each (sport, snapshot) board is written once into its own version folder
     under ``out/boards`` and never changed afterwards; the small ``out/published``
-    table points at the current version of each sport.  A replayed micro-batch
-    rewrites the same version folder and the same pointers, so a restart after a
+    table gets a pointer to it; the newest pointer of a sport counts.  ``read_payloads``
+    opens the payload table anew for every batch, so files that landed since the start are
+    seen.  A replayed micro-batch rewrites the same version folder and adds the same pointers, so a restart after a
     stop at any point publishes exactly what an uninterrupted run would.  A
     snapshot whose board is empty publishes an empty board.  Manifest rows not
     newer than the published snapshot change nothing.
@@ -99,19 +104,15 @@ def start_board_refresh(
         if not chosen:
             return
         targets = spark.createDataFrame(chosen, PUBLISHED_SCHEMA)
-        boards = snapshot_boards(payloads, targets.drop("version")).withColumn("version", board_version(F.col("snapshot_ts")))
+        boards = snapshot_boards(read_payloads(), targets.drop("version")).withColumn("version", board_version(F.col("snapshot_ts")))
         (
             boards.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("sport_key", "version")
             .parquet(f"{out}/boards")
         )
-        kept = published.join(targets.select("sport_key"), "sport_key", "left_anti") if published is not None else None
-        merged = targets if kept is None else kept.unionByName(targets)
-        merged.coalesce(1).write.mode("overwrite").parquet(f"{out}/published_next")
-        spark.read.schema(PUBLISHED_SCHEMA).parquet(f"{out}/published_next").write.mode("overwrite").parquet(
-            f"{out}/published"
-        )
+        # Pointers are only ever added, so there is no moment without them.
+        targets.coalesce(1).write.mode("append").parquet(f"{out}/published")
 
     writer = stream.writeStream.foreachBatch(refresh).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

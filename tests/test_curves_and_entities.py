@@ -7,7 +7,7 @@ import datetime as dt
 import numpy as np
 import pytest
 
-from conftest import table_frame
+from conftest import payload, payload_frame, table_frame
 from oddsboard.operators.curve_fit import fit_vig_curves, two_sided_quotes
 from oddsboard.operators.entities import resolve_entities
 from oddsboard.sources.payloads import outcome_rows
@@ -60,3 +60,26 @@ def test_names_and_bet_types_merge_across_books(spark):
     assert out[(4, 0)]["canonical_player"] == "Made Up Other"
     assert {r["bet_type"] for r in out.values()} == {"To Hit 1+ HR"}
     assert out[(1, 0)]["book"] == "Site One" and out[(2, 0)]["book"] == "Sitetwo"
+
+
+def test_only_misspellings_merge(spark):
+    # Made-up players; the first two pairs only share initials and surnames or similar surnames.
+    names = ["Joanto Lofe Sr.", "Jonijo Lofe", "Maël Ankuan-Savi II", "Merren Savi Jr.", "Torben Kalmarin", "Torben Kalmarin", "Torben Kalmarim"]
+    quotes = spark.createDataFrame(
+        [(i, 0, "Siteone", name, "1+ HR", 450) for i, name in enumerate(names)],
+        "page_id long, position int, book string, player string, bet_type string, odds int",
+    )
+    out = {r["page_id"]: r["canonical_player"] for r in resolve_entities(quotes, table_frame(spark, "name_aliases", [])).collect()}
+    assert [out[i] for i in range(7)] == [*names[:4], *["Torben Kalmarin"] * 3]
+
+
+def test_margins_of_a_near_even_market(spark):
+    sides = [("Over", "Made Up", -105.0, 10.5), ("Under", "Made Up", -115.0, 10.5)]
+    rows = [payload(1, "e", [("one", "One", [("player_points", sides)])])]
+    outcomes = outcome_rows(payload_frame(spark, rows))
+    margins = {r["m"]: r["vig"] for r in two_sided_quotes(outcomes).collect()}
+    # Fair probabilities are 0.48918 and 0.51082, so the fair odds are -95.76 and -104.43.
+    assert margins[105.0] == pytest.approx(9.242, abs=1e-3)
+    assert margins[115.0] == pytest.approx(10.571, abs=1e-3)
+    # Two quotes fit no curve of three numbers; the job ends all the same.
+    assert {r["book"] for r in fit_vig_curves(outcomes).collect()} == {"One", "_pooled"}

@@ -66,12 +66,12 @@ def test_board_refresh_keeps_newest_and_ignores_older(spark, sf001, scratch):
     src, out, ckpt = (os.path.join(scratch, d) for d in ("src", "out", "ckpt"))
     cut = manifest.agg(F.percentile_approx("snapshot_ts", 0.5)).first()[0]
     _land(manifest.where(F.col("snapshot_ts") <= F.lit(cut)), src, 2)
-    start_board_refresh(spark, src, payloads, out, ckpt).awaitTermination()
+    start_board_refresh(spark, src, lambda: payloads, out, ckpt).awaitTermination()
     _land(manifest.where(F.col("snapshot_ts") > F.lit(cut)), src, 2)
-    start_board_refresh(spark, src, payloads, out, ckpt).awaitTermination()
+    start_board_refresh(spark, src, lambda: payloads, out, ckpt).awaitTermination()
     # An old batch publishing late changes nothing.
     _land(manifest.orderBy("snapshot_ts").limit(3), src, 1)
-    start_board_refresh(spark, src, payloads, out, ckpt).awaitTermination()
+    start_board_refresh(spark, src, lambda: payloads, out, ckpt).awaitTermination()
     newest = manifest.groupBy("sport_key").agg(F.max("snapshot_ts").alias("snapshot_ts"))
     want = snapshot_boards(payloads, newest)
     assert same_rows(_rows(read_boards(spark, out)), _rows(want.select(*read_boards(spark, out).columns))) is None
