@@ -25,7 +25,7 @@ from oddsboard.llm.frames import documents, saved
 TITLES = {
     "Mr": "m", "Herr": "m", "Señor": "m", "Monsieur": "m", "Господин": "m",
     "Mrs": "f", "Ms": "f", "Miss": "f", "Frau": "f", "Señora": "f", "Madame": "f", "Госпожа": "f",
-}
+}
 #: Given names to draw from, by gender and script.
 GIVEN = {
     ("m", "latin"): "Adam Bruno Carl David Emil Felix Hugo Ivan Jonas Leo Martin Noel Oscar Paul Simon Victor".split(),
