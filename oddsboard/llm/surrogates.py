@@ -51,6 +51,8 @@ ENTITY = re.compile(
     rf"|(?P<name>(?<!\w)(?:{_TITLE})\.? [^\W\d_a-zа-яё][\w'-]+(?: [^\W\d_a-zа-яё][\w'-]+)?)"
 )
 KINDS = tuple(ENTITY.groupindex)
+#: Everything detected holds one of these or a form of address.
+_SIGN = re.compile(r"[\d@]")
 
 
 def canonical(kind: str, found: str) -> str:
@@ -142,6 +144,8 @@ def written_like(kind: str, found: str, new: str) -> str:
 
 def detect(text: str) -> list[tuple[int, int, str, str]]:
     """(start, end, kind, canonical value) of everything found, from left to right."""
+    if not _SIGN.search(text) and not any(title in text for title in TITLES):
+        return []
     return [(m.start(), m.end(), m.lastgroup, canonical(m.lastgroup, m[0])) for m in ENTITY.finditer(text)]
 
 
