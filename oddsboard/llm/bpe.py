@@ -29,7 +29,7 @@ SPLIT = regex.compile(
     r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"
 )
 #: Encoded pieces kept per worker; the store starts afresh when it is full.
-KEPT_PIECES = 400_000
+KEPT_PIECES = 300_000
 
 
 def byte_characters() -> dict[str, int]:
@@ -42,6 +42,18 @@ def byte_characters() -> dict[str, int]:
     return {chr(b): b for b in visible} | {chr(256 + i): b for i, b in enumerate(hidden)}
 
 
+def token_bytes(described: dict) -> list[bytes]:
+    """The bytes that each id stands for."""
+    bytes_of, vocabulary = byte_characters(), described["model"]["vocab"]
+    special = {t["content"]: t["id"] for t in described["added_tokens"]}
+    text_of = [b""] * (max([*vocabulary.values(), *special.values()]) + 1)
+    for token, number in vocabulary.items():
+        text_of[number] = bytes(bytes_of[c] for c in token)
+    for token, number in special.items():
+        text_of[number] = token.encode()
+    return text_of
+
+
 class _Unsure(Exception):
     """A piece whose split depends on its neighbours."""
 
@@ -110,19 +122,12 @@ class WordEncoder:
 
 
 class PrefixEncoder(WordEncoder):
-    """Encoder and decoder of one vocabulary file (the JSON of a byte-level BPE tokenizer)."""
+    """Encoder of one vocabulary file (the JSON of a byte-level BPE tokenizer)."""
 
     def __init__(self, description: str):
         described = json.loads(description)
-        bytes_of = byte_characters()
         vocabulary = described["model"]["vocab"]
         super().__init__({t["content"]: t["id"] for t in described["added_tokens"]})
-        size = max([*vocabulary.values(), *self.special.values()]) + 1
-        self.text_of = [b""] * size
-        for token, number in vocabulary.items():
-            self.text_of[number] = bytes(bytes_of[c] for c in token)
-        for token, number in self.special.items():
-            self.text_of[number] = token.encode()
         self.rank_of_pair: dict[tuple[int, int], int] = {}
         self.made_from: dict[int, tuple[int, int, int]] = {}  # token: (left, right, rank)
         reachable = {number for token, number in vocabulary.items() if len(token) == 1}
@@ -133,9 +138,10 @@ class PrefixEncoder(WordEncoder):
             if whole not in self.made_from and reachable.issuperset(pair) and not self._joined_before(*pair, rank):
                 self.made_from[whole] = (*pair, rank)
                 reachable.add(whole)
+        text_of = token_bytes(described)
         self.endings = ahocorasick.Automaton()
         for number in reachable:
-            token = self.text_of[number].decode("latin-1")
+            token = text_of[number].decode("latin-1")
             self.endings.add_word(token, (len(token), number))
         self.endings.make_automaton()
         self.fits = lru_cache(250_000)(lambda a, b: not self._joined_before(a, b, len(self.rank_of_pair)))
@@ -175,14 +181,21 @@ class PrefixEncoder(WordEncoder):
             at -= length_of[at]
         return pack(f"<{len(ids)}I", *ids[::-1])
 
+
+class Decoder:
+    """Turns ids back into text; much smaller than an encoder."""
+
+    def __init__(self, description: str):
+        self.text_of = token_bytes(json.loads(description))
+
     def decode(self, ids: bytes) -> str:
         """The text of ids written by ``encode``; bytes that are no text become U+FFFD."""
         return b"".join(map(self.text_of.__getitem__, np.frombuffer(ids, "<u4").tolist())).decode("utf-8", "replace")
 
 
 @lru_cache(2)
-def _encoder(description: str) -> PrefixEncoder:
-    return PrefixEncoder(description)
+def _coder(kind: type, description: str) -> PrefixEncoder | Decoder:
+    return kind(description)
 
 
 def tokenizer_description(path: str | None = None) -> str:
@@ -191,13 +204,14 @@ def tokenizer_description(path: str | None = None) -> str:
         return file.read()
 
 
-def _map_column(df: DataFrame, source: str, target: str, kind: str, description: str, method: str) -> DataFrame:
-    """Add ``target``: the encoder's ``method`` of each value of ``source``, which is dropped."""
+def _map_column(df: DataFrame, source: str, target: str, kind: str, description: str, coder: type) -> DataFrame:
+    """Add ``target``, each value of ``source`` encoded or decoded; ``source`` is dropped."""
     shared = df.sparkSession.sparkContext.broadcast(description)  # a vocabulary file, a few MB at most
     others = [c for c in df.columns if c != source]
 
     def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        act = getattr(_encoder(shared.value), method)
+        one = _coder(coder, shared.value)
+        act = one.decode if coder is Decoder else one.encode
         arrow = pa.binary() if kind == "binary" else pa.string()
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
@@ -215,12 +229,12 @@ def encode(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
     Null and empty texts have no ids.  Repeated rows are encoded each.
     """
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    return _map_column(texts, "text", "ids", "binary", tokenizer_description(tokenizer), "encode")
+    return _map_column(texts, "text", "ids", "binary", tokenizer_description(tokenizer), PrefixEncoder)
 
 
 def decode(encoded: DataFrame, tokenizer: str | None = None) -> DataFrame:
     """``encoded`` with the column ids replaced by the text they stand for."""
-    return _map_column(encoded, "ids", "text", "string", tokenizer_description(tokenizer), "decode")
+    return _map_column(encoded, "ids", "text", "string", tokenizer_description(tokenizer), Decoder)
 
 
 def token_digests(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
