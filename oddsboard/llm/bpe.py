@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 from struct import pack
@@ -28,8 +29,12 @@ SPLIT = regex.compile(
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
     r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"
 )
-#: Encoded pieces kept per worker; the store starts afresh when it is full.
-KEPT_PIECES = 300_000
+#: A space that no white space precedes always starts a word, or a run of white space.
+SEAM = re.compile(r" (?<!\s )")
+#: Marks that end a word of the split when they follow its letters, and are one word together.
+MARKS = ".,;:!?"
+#: Encoded pieces kept per worker, and their longest length; the store starts afresh when it is full.
+KEPT_PIECES, KEPT_CHARS = 300_000, 60
 
 
 def byte_characters() -> dict[str, int]:
@@ -55,51 +60,60 @@ def token_bytes(described: dict) -> list[bytes]:
 
 
 class _Unsure(Exception):
-    """A piece whose split depends on its neighbours."""
+    """A piece that may go on after the space behind it."""
 
 
 class PieceStore(dict):
-    """Ids (as little-endian bytes) of " " + piece, for the pieces between single spaces.
+    """Ids (as little-endian bytes) of " " + piece, for the pieces that a text has between seams.
 
-    A space before a visible character always starts a word, so such pieces can be encoded
-    on their own.  Empty pieces and pieces that end in white space can't.
+    No word of the split crosses a seam, so pieces can be encoded on their own.
     """
 
-    def __init__(self, encode):
-        self.encode = encode
+    def __init__(self, encoder: WordEncoder, kept: int):
+        self.encoder, self.kept = encoder, kept
 
     def __missing__(self, piece: str) -> bytes:
         if not piece or piece[-1].isspace():
             raise _Unsure
-        if len(self) >= KEPT_PIECES:
-            self.clear()
-        ids = self[piece] = self.encode(" " + piece)
+        letters = piece.rstrip(MARKS)
+        if not (letters.isascii() and letters.isalpha()):
+            ids = self.encoder.split_and_encode(" " + piece)
+        elif len(letters) < len(piece):
+            return self[letters] + self.encoder.other_words(piece[len(letters) :])
+        else:
+            ids = self.encoder.word(" " + piece)
+        if len(piece) <= KEPT_CHARS:
+            if len(self) >= self.kept:
+                self.clear()
+            self[piece] = ids
         return ids
 
     def ids(self, text: str) -> bytes:
-        first, *rest = text.split(" ")
-        if rest and (not first or first[-1].isspace()):
-            return self.encode(text)
-        try:
-            return self.encode(first) + b"".join(map(self.__getitem__, rest))
-        except _Unsure:
-            return self.encode(text)
+        encode, (first, *rest) = self.encoder.split_and_encode, text.split(" ")
+        try:  # every space is a seam, as in most texts
+            if first[-1:].isspace():
+                raise _Unsure
+            return encode(first) + b"".join(map(self.__getitem__, rest))
+        except _Unsure:  # only the last piece between seams can end in white space
+            first, *rest = SEAM.split(text)
+            last = " " + rest.pop() if rest else ""
+            return b"".join([encode(first), *map(self.__getitem__, rest), encode(last)])
 
 
 class WordEncoder:
     """Encodes texts word by word; ``word`` gives the ids of one word of the split."""
 
-    def __init__(self, special: dict[str, int]):
+    def __init__(self, special: dict[str, int], kept: int = KEPT_PIECES):
         self.special = special
         self.specials = regex.compile("(" + "|".join(map(regex.escape, special)) + ")") if special else None
-        self.pieces = PieceStore(self._split_and_encode)
+        self.pieces = PieceStore(self, kept)
         self.other_words = lru_cache(50_000)(self.word)
 
     def word(self, word: str) -> bytes:
         """Ids of one word, as little-endian 32-bit integers."""
         raise NotImplementedError
 
-    def _split_and_encode(self, text: str) -> bytes:
+    def split_and_encode(self, text: str) -> bytes:
         words = SPLIT.findall(text)
         if len(words) == 1:
             return self.word(text)

@@ -35,6 +35,8 @@ from oddsboard.session import work_dir
 SHARD_IDS = 1_000_000
 #: A pair is replaced if it makes up at least this share of a shard's symbols.
 FREQUENT = 0.002
+#: Encoded pieces kept per worker, about 200 bytes each; the library's model itself is small.
+KEPT_PIECES = 1_000_000
 #: The id that ends every document.
 END = 0
 
@@ -47,12 +49,16 @@ class LibraryEncoder(WordEncoder):
         from tokenizers import Tokenizer
 
         tokenizer = Tokenizer.from_str(description)
-        super().__init__({t.content: i for i, t in tokenizer.get_added_tokens_decoder().items()})
+        super().__init__({t.content: i for i, t in tokenizer.get_added_tokens_decoder().items()}, KEPT_PIECES)
         self.model, self.size = tokenizer.model, tokenizer.get_vocab_size(with_added_tokens=True)
         self.characters = {byte: character for character, byte in byte_characters().items()}
 
     def word(self, word: str) -> bytes:
-        ids = [t.id for t in self.model.tokenize(word.encode().decode("latin-1").translate(self.characters))]
+        if word.isascii() and word.isprintable():  # all but the space stand for themselves
+            characters = word.replace(" ", self.characters[32])
+        else:
+            characters = word.encode().decode("latin-1").translate(self.characters)
+        ids = [token.id for token in self.model.tokenize(characters)]
         return pack(f"<{len(ids)}I", *ids)
 
 
