@@ -14,7 +14,7 @@ defaults; call ``oddsboard.plans`` and ``oddsboard.operators`` directly for othe
 Slate boards are also published as wide headed CSV files under
 ``<working folder>/published/<job name>`` (books as columns in code-point order);
 props and home-run boards keep the previous file when a slate yields no quotes,
-college boards write a header-only file.
+college boards do so only on days without games and else write a header-only file.
 
 Streaming jobs run their stream to completion (``availableNow``) into a fresh
 folder under the session's working folder and return what they published.
@@ -22,6 +22,7 @@ folder under the session's working folder and return what they published.
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -76,13 +77,13 @@ def props_ev_leaders(spark: SparkSession, base: str) -> DataFrame:
 # ----------------------------------------------------------------- boards from feeds
 
 
-def _publish(spark, name, board, keys, metrics, metrics_first=False, keep_previous=True) -> DataFrame:
+def _publish(spark, name, board, keys, metrics, metrics_first=False, keep_previous=True, books=None) -> DataFrame:
     """Checkpoint a slate board, publish it as CSV and return it without its quote lists."""
     from oddsboard.sources.sinks import publish_board
 
     board = materialize(board)
     path = os.path.join(work_dir(spark), "published", name)
-    publish_board(board, path, keys, metrics, metrics_first, keep_previous_when_empty=keep_previous)
+    publish_board(board, path, keys, metrics, metrics_first, books, keep_previous_when_empty=keep_previous)
     return board.drop("quotes")
 
 
@@ -110,17 +111,24 @@ LINE_BOARD_KEYS = ["event_id", "game", "kickoff_et", "bet_type", "selection", "o
 def game_lines_board(spark: SparkSession, base: str) -> DataFrame:
     """College game-line board for the Eastern day of the default slate time."""
     p, ev = _t(spark, base, "odds_payloads"), _t(spark, base, "sport_events")
-    board = lines.game_lines_board(ev, p, default_slate_time(p, ev, "americanfootball_ncaaf"), keep_quotes=True)
+    as_of = default_slate_time(p, ev, "americanfootball_ncaaf")
+    board = lines.game_lines_board(ev, p, as_of, keep_quotes=True)
     metrics = ["n_books", "best_book", "best_odds", "best_decimal", "avg_other_decimal"]
-    return _publish(spark, "game_lines_board", board, LINE_BOARD_KEYS, metrics, metrics_first=True, keep_previous=False)
+    no_games = lines.line_slate(ev, as_of).isEmpty()  # games without quotes give a header-only board
+    return _publish(spark, "game_lines_board", board, LINE_BOARD_KEYS, metrics, metrics_first=True, keep_previous=no_games)
 
 
 def game_lines_board_v1(spark: SparkSession, base: str) -> DataFrame:
     """Older college board (spreads, totals, 1.02 flag) for the UTC day of the default slate time."""
     p, ev = _t(spark, base, "odds_payloads"), _t(spark, base, "sport_events")
-    board = lines.game_lines_board_v1(ev, p, default_slate_time(p, ev, "americanfootball_ncaaf", "UTC"), keep_quotes=True)
+    as_of = default_slate_time(p, ev, "americanfootball_ncaaf", "UTC")
+    board = lines.game_lines_board_v1(ev, p, as_of, keep_quotes=True)
     metrics = ["n_books", "best_book", "best_odds", "best_decimal", "avg_other_decimal", "value_ratio", "value_flag"]
-    return _publish(spark, "game_lines_board_v1", board, LINE_BOARD_KEYS, metrics, keep_previous=False)
+    slate = lines.line_slate(ev, as_of, "UTC")
+    books = lines.slate_books(p, slate, as_of)
+    return _publish(
+        spark, "game_lines_board_v1", board, LINE_BOARD_KEYS, metrics, keep_previous=slate.isEmpty(), books=books
+    )
 
 
 def home_run_board(spark: SparkSession, base: str) -> DataFrame:
@@ -309,9 +317,10 @@ def refresh_board_stream(spark: SparkSession, base: str) -> DataFrame:
 
 
 def quote_history_merge(spark: SparkSession, base: str) -> DataFrame:
-    """Merge every landed quote into the keyed history and return the current view."""
+    """Merge every landed quote into the history table of its data folder and return the current view."""
     landed = landing.landed_quotes(_t(spark, base, "sport_events"), _t(spark, base, "odds_payloads"))
-    return landing.quote_history_view(landing.merge_quote_history(None, landed)).select(
+    table = os.path.join(work_dir(spark), "quote_history", hashlib.sha256(base.encode()).hexdigest()[:16])
+    return landing.quote_history_view(landing.update_quote_history(landed, table)).select(
         *landing.QUOTE_KEY, "price", "first_seen", "last_seen", "n_snapshots"
     )
 
@@ -456,16 +465,22 @@ def first_quote_per_book(spark: SparkSession, base: str) -> DataFrame:
     return _first_quotes(spark, base, True).select(*quotes.PROP_BET, "book", "price", "seq")
 
 
-def best_quote_per_book(spark: SparkSession, base: str) -> DataFrame:
-    """Best college game-line quote per bet, book and snapshot, with arrival numbers."""
+LINE_BET = ["snapshot_ts", "event_id", "bet_type", "selection", "line"]
+
+
+def _best_line_quotes(spark, base, with_seq=False) -> DataFrame:
     ev = listings.read_events(_t(spark, base, "sport_events"))
-    o = slates.attach_events(_outcomes(spark, base, True), ev)
+    o = slates.attach_events(_outcomes(spark, base, with_seq), ev)
     norm = normalize_lines(markets.select_markets(o, "cfb"), "cfb")
     q = norm.withColumn("book", cfb_name(F.col("book_key")))
     q = q.withColumn("price", F.col("price").cast("int")).where(F.col("price") != 0)
-    bet = ["snapshot_ts", "event_id", "bet_type", "selection", "line"]
-    best = quotes.best_per_book(q, bet, decimal_odds(F.col("price")))
-    return best.select(*bet, "book", "price", F.col("order.seq").alias("seq"), F.col("first_order.seq").alias("first_seq"))
+    return quotes.best_per_book(q, LINE_BET, decimal_odds(F.col("price")))
+
+
+def best_quote_per_book(spark: SparkSession, base: str) -> DataFrame:
+    """Best college game-line quote per bet, book and snapshot, with arrival numbers."""
+    best = _best_line_quotes(spark, base, True)
+    return best.select(*LINE_BET, "book", "price", F.col("order.seq").alias("seq"), F.col("first_order.seq").alias("first_seq"))
 
 
 def _prop_bets(spark, base, tie="book") -> DataFrame:
@@ -503,7 +518,7 @@ def book_coverage(spark: SparkSession, base: str) -> DataFrame:
         F.coalesce(shortest_number(F.col("point")), F.lit("")),
     )
     prop_rows = props_q.groupBy("snapshot_ts", prop_bet.alias("bet")).agg(F.count_distinct("book").alias("n_books"))
-    line_q = best_quote_per_book(spark, base)
+    line_q = _best_line_quotes(spark, base)
     line_bet = F.concat_ws(
         "|",
         *[F.coalesce(F.col(c), F.lit("")) for c in ("event_id", "bet_type", "selection")],

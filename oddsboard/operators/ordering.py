@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from oddsboard.session import ensure_checkpoint_dir
@@ -20,18 +20,18 @@ def dense_index(df: DataFrame, order: Sequence[Column | str], name: str) -> Data
     its position inside the partition.  The output stays sorted by ``order``.
     """
     ensure_checkpoint_dir(df.sparkSession)
+    part = F.spark_partition_id()
     ordered = df.orderBy(*order).checkpoint(eager=True)
-    pid = F.spark_partition_id()
-    counts = {
-        r["pid"]: r["n"]
-        for r in ordered.groupBy(pid.alias("pid")).agg(F.count("*").alias("n")).collect()
-    }
-    if not counts:
-        return ordered.withColumn(name, F.lit(None).cast("bigint"))
-    offsets, running = [], 0
-    for p in range(max(counts) + 1):
-        offsets.append(running)
-        running += counts.get(p, 0)
-    offset = F.element_at(F.array(*[F.lit(o).cast("bigint") for o in offsets]), pid + 1)
-    local = F.monotonically_increasing_id() - F.shiftleft(pid.cast("bigint"), 33)
-    return ordered.withColumn(name, offset + local + 1)
+    placed = ordered.withColumns(
+        {"__part": part, "__nth": F.monotonically_increasing_id() - F.shiftleft(part.cast("bigint"), 33)}
+    )
+    earlier = Window.orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (
+        placed.groupBy("__part")
+        .agg(F.count("*").alias("n"))
+        .select("__part", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("__before"))
+    )
+    # One narrow row per partition, so the broadcast side is bounded by their number.
+    return placed.join(F.broadcast(offsets), "__part").select(
+        *df.columns, (F.col("__before") + F.col("__nth") + 1).alias(name)
+    )

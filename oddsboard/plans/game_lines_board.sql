@@ -48,7 +48,7 @@ WITH lst_asof AS (
          CASE WHEN market_key = 'totals' THEN CASE low WHEN 'over' THEN 'Over' ELSE 'Under' END ELSE sel END AS selection,
          CASE WHEN market_key = 'totals' THEN NULL WHEN regexp_replace(sel, '^\s+|\s+$', '', 'g') = regexp_replace(home_team, '^\s+|\s+$', '', 'g') THEN away_team ELSE home_team END AS opponent,
          CASE WHEN market_key = 'h2h' THEN NULL ELSE point END AS line,
-         CASE WHEN array_to_string(list_transform(regexp_extract_all(lower(book_key), '[a-z]+|[^a-z]+'), lambda p: CASE WHEN regexp_full_match(p, '[a-z]+') THEN upper(p[1]) || p[2:] ELSE p END), '') = 'Williamhill_Us' THEN 'Caesars' ELSE array_to_string(list_transform(regexp_extract_all(lower(book_key), '[a-z]+|[^a-z]+'), lambda p: CASE WHEN regexp_full_match(p, '[a-z]+') THEN upper(p[1]) || p[2:] ELSE p END), '') END AS book, CAST(trunc(price) AS INTEGER) AS iprice
+         array_to_string(list_transform(regexp_extract_all(lower(book_key), '[a-z]+|[^a-z]+'), lambda p: CASE WHEN regexp_full_match(p, '[a-z]+') THEN upper(p[1]) || p[2:] ELSE p END), '') AS book, CAST(trunc(price) AS INTEGER) AS iprice
   FROM gl
   WHERE ((market_key = 'spreads' AND point IS NOT NULL )
      OR (market_key = 'totals' AND point IS NOT NULL AND low IN ('over', 'under'))

@@ -3,10 +3,18 @@
 from __future__ import annotations
 
 import datetime as dt
+from pathlib import Path
 
 from conftest import T0, payload, payload_frame, table_frame
 from oddsboard.operators.thresholds import match_thresholds
-from oddsboard.plans.landing import current_landing, write_landing
+from oddsboard.plans.landing import (
+    current_landing,
+    landed_quotes,
+    quote_history_view,
+    update_quote_history,
+    write_landing,
+)
+from oddsboard.plans.lines import line_slate, slate_books
 from oddsboard.plans.stored import props_ev_board
 from oddsboard.sources.payloads import outcome_rows
 from oddsboard.sources.responses import parse_fenced_csv, rejected_responses
@@ -44,3 +52,34 @@ def test_repeated_bet_is_one_row(spark):
     boards = table_frame(spark, "board_files", [(1, "nba", T0, body)])
     (bet,) = props_ev_board(boards, table_frame(spark, "curve_docs", []), min_books=3).collect()
     assert (bet["n_books"], bet["best_book"], bet["best_odds"]) == (3, "A", 120)
+
+
+def _history(spark, rows, path):
+    """Merge made-up payloads (id, day, price) into the table at ``path``; its view as tuples."""
+    made = [
+        payload(i, "e", [("one", "One", [("h2h", [("Home", None, price, None)])])], snapshot=T0 + dt.timedelta(days=day))
+        for i, day, price in rows
+    ]
+    quotes = landed_quotes(table_frame(spark, "sport_events", []), payload_frame(spark, made))
+    view = quote_history_view(update_quote_history(quotes, path)).collect()
+    return [(r["price"], (r["first_seen"] - T0).days, (r["last_seen"] - T0).days, r["n_snapshots"]) for r in view]
+
+
+def test_history_takes_late_snapshots_and_repeats(spark, scratch):
+    table = f"{scratch}/history"
+    first = [(1, 1, 110.0), (2, 3, 130.0)]
+    assert _history(spark, first, table) == [(130.0, 1, 3, 2)]
+    untouched = {p for p in Path(table).glob("snapshot_date=*/*.parquet")}
+    assert _history(spark, [(5, 2, 150.0)], table) == [(130.0, 1, 3, 3)]
+    assert untouched < {p for p in Path(table).glob("snapshot_date=*/*.parquet")}
+    assert _history(spark, first, table) == [(130.0, 1, 3, 3)]
+    assert _history(spark, [(6, 3, 160.0)], table) == [(160.0, 1, 3, 3)]
+
+
+def test_books_of_a_slate_include_those_without_quotes(spark):
+    start = (T0 + dt.timedelta(hours=1)).strftime("%Y-%m-%dT%H:%M:%SZ")
+    events = table_frame(spark, "sport_events", [("e", "americanfootball_ncaaf", start, "Home", "Away", T0)])
+    books = [("two_us", "Two", [("h2h", [("Home", None, 110.0, None)])]), ("one", "One", [])]
+    payloads = payload_frame(spark, [payload(1, "e", books, snapshot=T0, sport="americanfootball_ncaaf")])
+    as_of = T0 + dt.timedelta(minutes=30)
+    assert slate_books(payloads, line_slate(events, as_of, "UTC"), as_of) == ["One_Odds", "TwoUs_Odds"]
