@@ -34,7 +34,7 @@ SEAM = re.compile(r" (?<!\s )")
 #: Marks that end a word of the split when they follow its letters, and are one word together.
 MARKS = ".,;:!?"
 #: Encoded pieces kept per worker, and their longest length; the store starts afresh when it is full.
-KEPT_PIECES, KEPT_CHARS = 300_000, 60
+KEPT_PIECES, KEPT_CHARS = 500_000, 60
 
 
 def byte_characters() -> dict[str, int]:
