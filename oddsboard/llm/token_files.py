@@ -8,9 +8,10 @@ document, so one document can be expanded without the others.
 A file set is a Parquet folder with one row per shard, so Spark commits, retries and reads
 it like any table.  Columns: part and shard (their order is the order of the documents),
 start (ids of the part before this shard), doc_ids, symbol_counts (per document), width
-(bytes per symbol), symbols, first_rule (the lowest new symbol), rules (left and right
+(bits per symbol), symbols, first_rule (the lowest new symbol), rules (left and right
 symbol of each new symbol) and lengths (ids that each new symbol stands for).  All numbers
-in binary columns are little-endian and unsigned, of 32 bits except for ``symbols``.
+in binary columns are little-endian and unsigned, of 32 bits except in ``symbols`` and
+``rules``, which hold ``width`` bits for each symbol, the lowest bit first.
 """
 
 from __future__ import annotations
@@ -33,8 +34,8 @@ from oddsboard.session import work_dir
 
 #: Ids of a shard; a longer document is a shard of its own.
 SHARD_IDS = 1_000_000
-#: A pair is replaced if it makes up at least this share of a shard's symbols.
-FREQUENT = 0.002
+#: A pair is replaced if a shard has it at least so often, whatever the shard's size.
+FREQUENT = 4
 #: Encoded pieces kept per worker, about 200 bytes each; the library's model itself is small.
 KEPT_PIECES = 1_000_000
 #: The id that ends every document.
@@ -77,16 +78,15 @@ def compress(symbols: np.ndarray, last: np.ndarray, first_rule: int) -> tuple[np
     rules: list[np.ndarray] = []
     made = 0
     while len(symbols) > 1:
-        least = max(4, int(len(symbols) * FREQUENT))
         left, right = symbols[:-1].astype(np.uint64), symbols[1:].astype(np.uint64)
         pairs = (left << np.uint64(32)) | right
         # A coarse count per hash bounds each pair's count, so only a few pairs need sorting.
         slot = ((pairs * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(46)).astype(np.int64)
-        often = np.bincount(slot, minlength=1 << 18)[slot] >= least
+        often = np.bincount(slot, minlength=1 << 18)[slot] >= FREQUENT
         often &= ~last[:-1]
         places = np.flatnonzero(often)
         found, index, count = np.unique(pairs[places], return_inverse=True, return_counts=True)
-        chosen = count >= least
+        chosen = count >= FREQUENT
         if not chosen.any():
             break
         number = np.cumsum(chosen) - 1
@@ -130,6 +130,20 @@ def expand(symbols: np.ndarray, rules: np.ndarray, first_rule: int) -> np.ndarra
     return symbols
 
 
+def packed(symbols: np.ndarray, width: int) -> bytes:
+    """``symbols`` with ``width`` bits each, from 8 to 32."""
+    bits = np.unpackbits(symbols.astype("<u4").view(np.uint8).reshape(-1, 4), axis=1, count=width, bitorder="little")
+    return np.packbits(bits, bitorder="little").tobytes()
+
+
+def unpacked(data: bytes, width: int) -> np.ndarray:
+    """The symbols that ``packed`` wrote."""
+    count = len(data) * 8 // width
+    bits = np.zeros((count, 32), np.uint8)
+    bits[:, :width] = np.unpackbits(np.frombuffer(data, np.uint8), count=count * width, bitorder="little").reshape(-1, width)
+    return np.packbits(bits, axis=1, bitorder="little").view("<u4").ravel()
+
+
 _SHARDS = (
     "part int, shard int, start long, n_ids long, doc_ids array<long>, symbol_counts binary, width int, "
     "symbols binary, first_rule long, rules binary, lengths binary"
@@ -143,7 +157,7 @@ def _shard(part: int, shard: int, start: int, doc_ids: list, texts: list[bytes],
     last[ends - 1] = True
     symbols, last, rules = compress(ids, last, first_rule)
     counts = np.diff(np.flatnonzero(last), prepend=-1)
-    width = 2 if first_rule + len(rules) <= 1 << 16 else 4
+    width = max(8, (first_rule + len(rules)).bit_length())
     row = {
         "part": part,
         "shard": shard,
@@ -152,9 +166,9 @@ def _shard(part: int, shard: int, start: int, doc_ids: list, texts: list[bytes],
         "doc_ids": doc_ids,
         "symbol_counts": counts.astype("<u4").tobytes(),
         "width": width,
-        "symbols": symbols.astype(f"<u{width}").tobytes(),
+        "symbols": packed(symbols, width),
         "first_rule": first_rule,
-        "rules": rules.astype("<u4").tobytes(),
+        "rules": packed(rules, width),
         "lengths": rule_lengths(rules, first_rule).astype("<u4").tobytes(),
     }
     schema = pa.schema(
@@ -198,9 +212,9 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str | None = None,
 
 def _documents_of(shard: dict) -> Iterator[tuple[int, int, np.ndarray]]:
     """(doc_id, start, ids) of every document of a shard."""
-    rules = np.frombuffer(shard["rules"], "<u4").reshape(-1, 2)
+    rules = unpacked(shard["rules"], shard["width"]).reshape(-1, 2)
     first_rule, lengths = shard["first_rule"], np.frombuffer(shard["lengths"], "<u4")
-    symbols = np.frombuffer(shard["symbols"], f"<u{shard['width']}").astype(np.int64)
+    symbols = unpacked(shard["symbols"], shard["width"]).astype(np.int64)
     ids = expand(symbols, rules, first_rule)
     sizes = np.ones(len(symbols), np.int64)
     sizes[symbols >= first_rule] = lengths[symbols[symbols >= first_rule] - first_rule]

@@ -57,6 +57,25 @@ def test_grammar_round_trip():
     assert [len(token_files.expand(np.array([1000 + i]), rules, 1000)) for i in range(len(rules))] == lengths.tolist()
 
 
+def test_rare_repeats_are_compressed_in_large_shards():
+    draw = np.random.default_rng(2)
+    passage = draw.integers(0, 50_000, 1000)
+    ids = np.concatenate([x for _ in range(6) for x in (draw.integers(0, 50_000, 30_000), passage)])
+    last = np.zeros(len(ids), bool)
+    last[-1] = True
+    symbols, _, rules = token_files.compress(ids, last, 50_000)
+    assert len(symbols) < len(ids) - 5900
+    assert (token_files.expand(symbols, rules, 50_000) == ids).all()
+
+
+def test_packed_symbols():
+    for width in (8, 17, 32):
+        for count in (0, 1, 7, 1000):
+            symbols = np.random.default_rng(count).integers(0, 1 << width, count)
+            data = token_files.packed(symbols, width)
+            assert len(data) == -(-count * width // 8) and (token_files.unpacked(data, width) == symbols).all()
+
+
 def test_token_files(spark, odd_docs, no_docs, odd_rows, library, scratch):
     token_files.write_token_files(odd_docs, f"{scratch}/ids", shard_ids=500)
     rows = sorted(token_files.read_token_files(spark, f"{scratch}/ids").collect(), key=lambda r: r["start"])
