@@ -85,33 +85,25 @@ def text_signals(docs: DataFrame, keep: list[str | Column]) -> DataFrame:
                 _line_hash(line).alias("hash"), F.regexp_count(line, F.lit(WORD)).alias("words")
             ),
         ).alias("lines"),
-        # A document is known by the start of its longest line; copies and near copies mostly share it.
-        F.xxhash64(
-            F.substring(
-                F.array_max(F.transform("__lines", lambda line: F.struct(F.length(line).alias("n"), line.alias("line"))))[
-                    "line"
-                ],
-                1,
-                24,
-            )
-        ).alias("known_by"),
     )
 
 
 def frequent_lines(rows: DataFrame, max_share: float = MAX_LINE_SHARE, min_documents: int = MIN_DOCUMENTS) -> DataFrame:
     """(host, hash) of the lines that too many different documents of a host hold.
 
-    Copies and near copies of one document count once, so that a text isn't taken for
-    boilerplate because it was copied.
+    Documents that hold a line are different if their other lines are, so copies of one
+    document count once and a text isn't taken for boilerplate because it was copied.
     """
     hosts = rows.groupBy("host").agg(F.count("*").alias("host_documents"))
-    once = rows.select("host", "known_by", F.explode(F.array_distinct("lines.hash")).alias("hash"))
+    held = rows.select("host", F.array_distinct("lines.hash").alias("hashes"))
+    every = F.aggregate("hashes", F.lit(0).cast("long"), lambda done, line: done.bitwiseXOR(line))
+    once = held.select("host", every.alias("every"), F.explode("hashes").alias("hash"))
     counted = (
-        once.groupBy("host", "hash", "known_by")
-        .agg(F.count("*").alias("holders"))
+        once.select("host", "hash", F.col("every").bitwiseXOR(F.col("hash")).alias("others"))
+        .distinct()
         .groupBy("host", "hash")
-        .agg(F.count("*").alias("different"), F.sum("holders").alias("holders"))
-        .where((F.col("different") > min_documents) & (2 * F.col("different") >= F.col("holders")))
+        .agg(F.count("*").alias("different"))
+        .where(F.col("different") > min_documents)
     )
     return (
         counted.join(hosts.withColumnRenamed("host", "__host"), F.col("host").eqNullSafe(F.col("__host")))
@@ -142,7 +134,7 @@ def judge(docs: DataFrame, host: str = "source", min_words: int = MIN_WORDS, **l
     depleted = (F.col("words_left") < min_words) & (F.col("words_left") < MIN_SHARE_LEFT * F.col("n_words"))
     failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
     return (
-        rows.drop("lines", "known_by")
+        rows.drop("lines")
         .join(removed, "row", "left")
         .withColumns({"words_left": left, "base_failed": failed})
         .withColumn("kept", ~F.col("base_failed") & ~depleted)

@@ -46,6 +46,17 @@ def test_frequent_lines_go_and_depleted_documents_too(spark):
     assert note not in out[3] and out[100] == note
 
 
+def test_a_frequent_line_may_be_the_longest_and_copied(spark):
+    note = "this made up notice is much longer than anything else that stands in the texts of the site you read"
+    texts = [f"{note}\nown{i} text" for i in range(30)] + [f"{note}\ncopied text"] * 100
+    texts += [f"{' '.join(f'word{i}x{j}' for j in range(12))}\n{note}" for i in range(5)]
+    copied = "\n".join(" ".join(f"copy{i}x{j}" for j in range(12)) for i in range(3))
+    docs = spark.createDataFrame([(i, t, "a") for i, t in enumerate([*texts, *[copied] * 50])], "doc_id long, text string, source string")
+    out = {r["doc_id"]: r["text"] for r in quality_rules.clean(docs).collect()}
+    assert set(out) == set(range(130, 185))
+    assert not any(note in text for text in out.values()) and out[184] == copied
+
+
 def test_copies(odd_docs, no_docs, odd_rows):
     rows = exact_copies.find_copies(odd_docs, block_chars=16).collect()
     groups = defaultdict(list)
