@@ -218,10 +218,10 @@ def tokenizer_description(path: str | None = None) -> str:
         return file.read()
 
 
-def _map_column(df: DataFrame, source: str, target: str, kind: str, description: str, coder: type) -> DataFrame:
-    """Add ``target``, each value of ``source`` encoded or decoded; ``source`` is dropped."""
+def _map_column(df: DataFrame, source: str, target: str, kind: str, description: str, coder: type, keep: bool = False) -> DataFrame:
+    """Add ``target``, each value of ``source`` encoded or decoded; ``source`` is dropped unless ``keep``."""
     shared = df.sparkSession.sparkContext.broadcast(description)  # a vocabulary file, a few MB at most
-    others = [c for c in df.columns if c != source]
+    others = [c for c in df.columns if keep or c != source]
 
     def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         one = _coder(coder, shared.value)
@@ -233,7 +233,7 @@ def _map_column(df: DataFrame, source: str, target: str, kind: str, description:
                 values = pa.array([act(x) for x in part.column(source).to_pylist()], arrow)
                 yield pa.RecordBatch.from_arrays([*[part.column(c) for c in others], values], [*others, target])
 
-    fields = [f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema if f.name != source]
+    fields = [f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema if f.name in others]
     return df.mapInArrow(convert, ", ".join([*fields, f"`{target}` {kind}"]))
 
 
@@ -246,21 +246,21 @@ def encode(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
     return _map_column(texts, "text", "ids", "binary", tokenizer_description(tokenizer), PrefixEncoder)
 
 
-def decode(encoded: DataFrame, tokenizer: str | None = None) -> DataFrame:
-    """``encoded`` with the column ids replaced by the text they stand for."""
-    return _map_column(encoded, "ids", "text", "string", tokenizer_description(tokenizer), Decoder)
+def decode(encoded: DataFrame, tokenizer: str | None = None, keep_ids: bool = False) -> DataFrame:
+    """``encoded`` with the text that its column ids stands for, in place of ids or, with ``keep_ids``, next to it."""
+    return _map_column(encoded, "ids", "text", "string", tokenizer_description(tokenizer), Decoder, keep_ids)
 
 
-def token_digests(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
-    """Encode and decode every text: doc_id, n_tokens, ids_sha256, decoded_sha256."""
+def token_digests(docs: DataFrame, tokenizer: str | None = None, keep_ids: bool = False) -> DataFrame:
+    """Encode and decode every text: doc_id, n_tokens, ids_sha256, decoded_sha256 and, with ``keep_ids``, ids."""
     encoded = encode(docs, tokenizer).select(
         "doc_id",
         (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),
         "ids",
     )
-    return decode(encoded, tokenizer).select(
-        "doc_id", "n_tokens", "ids_sha256", F.sha2("text", 256).alias("decoded_sha256")
+    return decode(encoded, tokenizer, keep_ids).select(
+        "doc_id", "n_tokens", "ids_sha256", F.sha2("text", 256).alias("decoded_sha256"), *["ids"] * keep_ids
     )
 
 

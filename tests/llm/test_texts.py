@@ -13,6 +13,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from corpora import no_docs, odd_docs, odd_rows
 from oddsboard.llm import bpe, secrets, surrogates, token_files
 
@@ -45,6 +46,12 @@ def test_token_digests(odd_docs, no_docs, odd_rows, library):
     assert bpe.token_digests(no_docs).count() == 0
 
 
+def test_pipeline_ends_with_token_ids(odd_docs, odd_rows, library):
+    got = corpus_pipeline.to_tokens(odd_docs.sparkSession, odd_docs, "").collect()
+    want = Counter((r[0], np.array(_ids(library, r[1]), "<u4").tobytes()) for r in odd_rows)
+    assert Counter((r["doc_id"], bytes(r["ids"])) for r in got) == want
+
+
 def test_grammar_round_trip():
     draw = np.random.default_rng(1)
     ids = np.concatenate([draw.integers(0, 4, 3000), np.full(500, 2), draw.integers(0, 900, 500)])
