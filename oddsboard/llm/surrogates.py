@@ -5,6 +5,9 @@ address, number for number with its punctuation, name for name of the same gende
 script.  The same value becomes the same surrogate everywhere, however it is written, so
 texts stay coherent.  Different values stay different: surrogates that coincide with another
 one, or with a real value of the corpus, are drawn again.
+
+Names are found after a form of address, and wherever else the document has them.  Their
+words are replaced one by one, so a family keeps one surrogate with and without given names.
 """
 
 from __future__ import annotations
@@ -39,7 +42,14 @@ SYLLABLES = {
     "cyrillic": "ба бе во гор да дол за ка ков ла лен ма мир но пет ра рос са сол та тер фе хо чер ша".split(),
 }
 
-_TITLE = "|".join(TITLES)
+_TITLE = rf"(?:{'|'.join(TITLES)})\.? (?:(?:Dr|Prof|Professor|Doktor)\.? )*"
+_CAPITAL = r"[^\W\d_a-zа-яёß-öø-ÿ]"
+#: An initial, or a word of a name; forms of address, what says junior or marks the genitive are no part of it.
+_NAME = rf"(?:{_CAPITAL}\.|(?!(?:Jr|Sr|{'|'.join(TITLES)})\b){_CAPITAL}(?:[\w-]|['’](?!s\b))+|{_CAPITAL}(?= {_CAPITAL}))"
+_PARTICLES = r"(?:(?:von|van|der|den|de|del|della|di|da|do|dos|du|la|las|los|le|zu|zur|y) )*"
+#: What a number has besides its national digits: a country code, or the zero dialled inside the country.
+_COUNTRY = re.compile(r"^(?:\+|00(?=[1-9]))(?:1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})|\(0\)|^\(?0")
+_ABROAD = r"(?:\+|00)\d{1,3}[ .-]?(?:\(0\)[ .-]?)?"
 #: What is detected; alternatives are tried in this order at every place.
 ENTITY = re.compile(
     r"(?P<email>(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++)"
@@ -47,9 +57,13 @@ ENTITY = re.compile(
     r"|(?P<iban>(?<!\w)[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?!\w))"
     r"|(?P<card>(?<![\w.])\d(?:[ -]?\d){12,18}(?!\w))"
     r"|(?P<ssn>(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-]))"
-    r"|(?P<phone>(?<![\w.+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)[ .-]?|\d{2,4}[ .-])\d{3,4}[ .-]\d{3,4}(?!\w)|(?<!\w)\+\d{8,14}(?!\w))"
-    rf"|(?P<name>(?<!\w)(?:{_TITLE})\.? [^\W\d_a-zа-яё][\w'-]+(?: [^\W\d_a-zа-яё][\w'-]+)?)"
+    r"|(?P<phone>(?<![\w.+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)[ .-]?|\d{2,4}[ .-])\d{3,4}[ .-]\d{3,4}(?!\w)|(?<!\w)\+\d{8,14}(?!\w)"
+    # In groups of two, and in two groups.
+    rf"|(?<![\w.+])(?:(?:{_ABROAD}\d|0\d)(?:[ .-]\d\d){{4}}|(?:{_ABROAD}\d{{2,4}}|0\d{{2,4}})(?:[ .-]\d\d){{3,4}})(?!\w)"
+    rf"|(?<![\w.+])(?:{_ABROAD}\d{{2,5}}|0\d{{2,4}}|\(0\d{{2,4}}\))[ ./-]\d{{5,9}}(?!\w))"
+    rf"|(?P<name>(?<!\w){_TITLE}{_PARTICLES}{_NAME}(?:[ -]?{_PARTICLES}{_NAME})*)"
 )
+_TITLED, _WORDS = re.compile(_TITLE), re.compile(rf"(?<!\w){_NAME}")
 KINDS = tuple(ENTITY.groupindex)
 #: Everything detected holds one of these or a form of address.
 _SIGN = re.compile(r"[\d@]")
@@ -60,13 +74,29 @@ def canonical(kind: str, found: str) -> str:
     if kind == "email":
         return found.lower()
     if kind == "name":
-        title, *names = found.split(" ")
-        script = "cyrillic" if re.search("[а-яёА-ЯЁ]", found) else "latin"
-        return " ".join([TITLES[title.rstrip(".")], script, *names]).lower()
+        title = _TITLED.match(found)
+        names = _WORDS.findall(found, title.end()) if title else []
+        return _name_value(TITLES[re.split(r"[. ]", found)[0]], names)
     if kind == "ip":
         return found
-    plain = re.sub(r"[^0-9A-Za-z]", "", found)
-    return plain[-10:] if kind == "phone" else plain
+    return re.sub(r"[^0-9A-Za-z]", "", _COUNTRY.sub("", found) if kind == "phone" else found)
+
+
+def _name_value(gender: str, names: list[str]) -> str:
+    """Gender, script and words of a name; the last word is the family name, empty if only given names are there."""
+    script = "cyrillic" if re.search("[а-яёА-ЯЁ]", " ".join(names)) else "latin"
+    return " ".join([gender, script, *names]).lower()
+
+
+def values_of(kind: str, value: str) -> list[tuple[str, str]]:
+    """The (kind, value) that get surrogates of their own: the words of a name, or the value itself."""
+    if kind != "name":
+        return [(kind, value)]
+    gender, script, *given, family = value.split(" ")
+    words = [("initial", f"{script} {x}") if x.endswith(".") or len(x) == 1 else ("given", f"{gender} {script} {x}") for x in given]
+    if family:
+        words.append(("initial" if family.endswith(".") else "family", f"{script} {family}"))
+    return words
 
 
 class Draw:
@@ -91,8 +121,20 @@ def _check_digit(digits: str) -> str:
     return str(-total % 10)
 
 
-def surrogate(key: bytes, kind: str, value: str, attempt: int = 0) -> str:
-    """The canonical form of the surrogate of a canonical value."""
+def surrogate(key: bytes, kind: str, value: str, attempt: int = 0, attempts: dict | None = None) -> str:
+    """The canonical form of the surrogate of a canonical value.
+
+    ``attempts`` has the attempt of each (kind, value) of ``values_of`` that differs from ``attempt``.
+    """
+    if kind == "name":
+        words = [surrogate(key, *x, (attempts or {}).get(x, attempt)).split(" ")[-1] for x in values_of(kind, value)]
+        return " ".join([*value.split(" ")[:2], *words, *[""] * value.endswith(" ")])
+    attempt = (attempts or {}).get((kind, value), attempt)
+    if kind == "initial":  # the alphabet is turned, so different initials stay different
+        script, letter = value.rstrip(".").split(" ")
+        first, size = (0x430, 32) if script == "cyrillic" else (97, 26)
+        turn = 1 + Draw(key, kind, script, 0).below(size - 1)
+        return f"{script} {chr(first + (ord(letter) - first + turn) % size)}{'.' * value.endswith('.')}"
     draw = Draw(key, kind, value, attempt)
 
     def alike(text: str, first: int = 0) -> str:
@@ -114,18 +156,21 @@ def surrogate(key: bytes, kind: str, value: str, attempt: int = 0) -> str:
         return "9" + alike(value, 1)
     if kind == "phone":
         return str(2 + draw.below(8)) + alike(value, 1)
-    gender, script, *names = value.split(" ")
+    if kind == "given":
+        gender, script, _ = value.split(" ")
+        names = [GIVEN[gender, script][draw.below(16)].lower() for _ in range(1 + attempt)]
+        return f"{gender} {script} {'-'.join(names)}"
+    script, _ = value.split(" ")
     syllables = SYLLABLES[script]
-    family = "".join(syllables[draw.below(len(syllables))] for _ in range(3 + attempt))
-    given = [GIVEN[gender, script][draw.below(16)].lower()] if len(names) > 1 else []
-    return " ".join([gender, script, *given, family])
+    return f"{script} {''.join(syllables[draw.below(len(syllables))] for _ in range(3 + attempt))}"
 
 
 def written_like(kind: str, found: str, new: str) -> str:
     """The canonical surrogate ``new`` in the form in which ``found`` is written."""
     if kind == "name":
-        names = [n.upper() if o.isupper() else n.capitalize() for n, o in zip(new.split(" ")[2:], found.split(" ")[1:])]
-        return " ".join([found.split(" ")[0], *names])
+        title, names = _TITLED.match(found), iter(new.split(" ")[2:])
+        start = title.end() if title else 0
+        return found[:start] + _WORDS.sub(lambda m: next(names).upper() if m[0].isupper() else next(names).title(), found[start:])
     if kind == "email":
         return new.upper() if found.isupper() else new
     if kind == "ip":
@@ -146,7 +191,28 @@ def detect(text: str) -> list[tuple[int, int, str, str]]:
     """(start, end, kind, canonical value) of everything found, from left to right."""
     if not _SIGN.search(text) and not any(title in text for title in TITLES):
         return []
-    return [(m.start(), m.end(), m.lastgroup, canonical(m.lastgroup, m[0])) for m in ENTITY.finditer(text)]
+    found = [(m.start(), m.end(), m.lastgroup, canonical(m.lastgroup, m[0])) for m in ENTITY.finditer(text)]
+    return sorted([*found, *_other_mentions(text, found)]) if any(x[2] == "name" for x in found) else found
+
+
+def _other_mentions(text: str, found: list[tuple[int, int, str, str]]) -> Iterator[tuple[int, int, str, str]]:
+    """Where ``text`` has the names in ``found`` without a form of address, alone or together."""
+    given, family = {}, {}
+    for start, end, kind, value in found:
+        if kind == "name":
+            *first, last = _WORDS.findall(text, _TITLED.match(text, start).end(), end)
+            given |= {x: value[0] for x in first if len(x) > 2}
+            family |= {last: value[0]} if len(last) > 2 else {}
+    words = "|".join(map(re.escape, sorted({*given, *family}, key=len, reverse=True)))
+    if not words:
+        return
+    mention = re.compile(rf"(?<![\w@.-])(?:{_CAPITAL}\. ?)*(?:{words})(?: (?:{_CAPITAL}\. ?)*{_PARTICLES}(?:{words}))*(?![\w@-])")
+    ends = [0, *[x[1] for x in found]]
+    for begin, stop in zip(ends, [*[x[0] for x in found], len(text)]):
+        for m in mention.finditer(text, begin, stop):
+            names = _WORDS.findall(m[0])
+            gender = next((given[x] for x in names if x in given), family.get(names[-1]))
+            yield m.start(), m.end(), "name", _name_value(gender, names if names[-1] in family else [*names, ""])
 
 
 def redrawn(values: DataFrame, key: bytes) -> DataFrame:
@@ -189,7 +255,7 @@ def replace_personal_data(docs: DataFrame, key: bytes) -> DataFrame:
             rows = [
                 (text_hash, kind, value)
                 for text_hash, text in zip(batch.column("text_hash").to_pylist(), batch.column("text").to_pylist())
-                for kind, value in sorted({x[2:] for x in detect(text)})
+                for kind, value in sorted({y for x in detect(text) for y in values_of(*x[2:]) if y[0] != "initial"})
             ]
             yield pa.RecordBatch.from_arrays(
                 [pa.array([r[i] for r in rows], t) for i, t in enumerate((pa.int64(), pa.string(), pa.string()))],
@@ -217,7 +283,7 @@ def replace_personal_data(docs: DataFrame, key: bytes) -> DataFrame:
                 tries = {(a["kind"], a["value"]): a["attempt"] for a in attempts or ()}
                 parts, at, found = [], 0, dict.fromkeys(KINDS, 0)
                 for start, end, kind, value in detect(text or ""):
-                    new = surrogate(key, kind, value, tries.get((kind, value), 0))
+                    new = surrogate(key, kind, value, attempts=tries)
                     parts += [text[at:start], written_like(kind, text[start:end], new)]
                     at = end
                     found[kind] += 1

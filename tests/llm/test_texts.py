@@ -149,6 +149,31 @@ def test_surrogates(spark, odd_docs, no_docs):
     assert surrogates.replace_personal_data(no_docs, b"key").count() == 0
 
 
+def test_whole_names_and_their_other_mentions(spark):
+    # Made-up people.
+    texts = [
+        "Mrs Anna Maria Lopez met Mr J. Smith, Herr Dr. Ludwig van Hoven and Mr John Smith's son. John Smith left; Smith and Anna stayed.",
+        "Mr Smith wrote to Mrs Smith.",
+    ]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    first, second = [r["text"] for r in sorted(surrogates.replace_personal_data(docs, b"key").collect())]
+    assert not re.search("Anna|Maria|Lopez|Smith|John|Ludwig|Hoven| J\\.", first + second)
+    smith = re.match(r"Mr (\S+) wrote to Mrs (\S+)\.$", second)
+    assert smith[1] == smith[2] and first.count(smith[1]) == 4
+    form = r"Mrs (\S+) \S+ \S+ met Mr [A-Z]\. \S+, Herr Dr\. \S+ van \S+ and Mr (\S+ \S+)'s son\. (\S+ \S+) left; \S+ and (\S+) stayed\.$"
+    parts = re.match(form, first)
+    assert parts[1] == parts[4] and parts[2] == parts[3]
+
+
+def test_phone_numbers_of_other_countries():
+    # Made-up numbers; each pair is one number.
+    for pair in [("01 23 45 67 89", "+33 1 23 45 67 89"), ("030 1234567", "+49 30 1234567"), ("(030) 1234567", "+49301234567")]:
+        found = [surrogates.detect(f"call {x}, please") for x in pair]
+        assert [[(s, e, kind) for s, e, kind, _ in f] for f in found] == [[(5, 5 + len(x), "phone")] for x in pair]
+        assert found[0][0][3] == found[1][0][3]
+    assert not surrogates.detect("in 03 2024 or 05-2023, page 12 34")
+
+
 def test_colliding_surrogates_are_drawn_again(spark):
     # So many two-letter families that the first draws must collide with some.
     values = [("name", f"m latin made{i}") for i in range(3000)]
