@@ -60,10 +60,10 @@ def misspellings(names: DataFrame, known: DataFrame) -> DataFrame:
     forms = names.where(F.length(key) >= MISSPELT_CHARS).select(
         "player_key", "n", F.explode(F.array_distinct(F.concat(F.array(key), shortened))).alias("form")
     )
-    weight = F.struct("n", "player_key")
-    most = forms.groupBy("form").agg(F.max(weight).alias("right"))
+    # Every name that shares a form is compared: the most frequent of them may be two letters off.
+    others = forms.select("form", F.struct("n", "player_key").alias("right"))
     close = (
-        forms.join(most, "form")
+        forms.join(others, "form")
         .where((F.col("right.n") > F.col("n")) & (F.levenshtein("player_key", F.col("right.player_key")) == 1))
         .groupBy("player_key")
         .agg(F.max("right").alias("right"))

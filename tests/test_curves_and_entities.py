@@ -73,6 +73,17 @@ def test_only_misspellings_merge(spark):
     assert [out[i] for i in range(7)] == [*names[:4], *["Torben Kalmarin"] * 3]
 
 
+def test_a_frequent_name_two_letters_off_hides_no_right_name(spark):
+    # Made-up players.
+    names = ["Fan Smith", *["Dan Smith"] * 2, *["Ann Smith"] * 3]
+    quotes = spark.createDataFrame(
+        [(i, 0, "Siteone", name, "1+ HR", 450) for i, name in enumerate(names)],
+        "page_id long, position int, book string, player string, bet_type string, odds int",
+    )
+    out = {r["page_id"]: r["canonical_player"] for r in resolve_entities(quotes, table_frame(spark, "name_aliases", [])).collect()}
+    assert [out[i] for i in range(6)] == ["Dan Smith", *names[1:]]
+
+
 def test_margins_of_a_near_even_market(spark):
     sides = [("Over", "Made Up", -105.0, 10.5), ("Under", "Made Up", -115.0, 10.5)]
     rows = [payload(1, "e", [("one", "One", [("player_points", sides)])])]
