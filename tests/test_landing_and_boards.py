@@ -76,6 +76,23 @@ def test_history_takes_late_snapshots_and_repeats(spark, scratch):
     assert _history(spark, [(6, 3, 160.0)], table) == [(160.0, 1, 3, 3)]
 
 
+def test_a_large_day_of_the_history_is_written_by_many_tasks(spark, scratch):
+    books = [("one", "One", [("player_points", [("Over", f"Made Up {n}", 110.0, 10.5) for n in range(20)])])]
+    made = payload_frame(spark, [payload(i, f"e{i}", books, snapshot=T0) for i in range(200)])
+    # Sizes at which these few rows are a large day.
+    sizes = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in sizes}
+    for name, value in sizes.items():
+        spark.conf.set(name, value)
+    try:
+        history = update_quote_history(landed_quotes(table_frame(spark, "sport_events", []), made), f"{scratch}/history")
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert history.count() == 4000
+    assert len(list(Path(scratch).glob("history/snapshot_date=*/*.parquet"))) > 1
+
+
 def test_books_of_a_slate_include_those_without_quotes(spark):
     start = (T0 + dt.timedelta(hours=1)).strftime("%Y-%m-%dT%H:%M:%SZ")
     events = table_frame(spark, "sport_events", [("e", "americanfootball_ncaaf", start, "Home", "Away", T0)])
