@@ -64,7 +64,7 @@ class LibraryEncoder(WordEncoder):
 
 
 @lru_cache(2)
-def _library(description: str) -> LibraryEncoder:
+def library_encoder(description: str) -> LibraryEncoder:
     return LibraryEncoder(description)
 
 
@@ -188,7 +188,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str | None = None,
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer_description(tokenizer))  # a few MB at most
 
     def shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part = _library(shared.value), TaskContext.get().partitionId()
+        encoder, part = library_encoder(shared.value), TaskContext.get().partitionId()
         first_rule = encoder.size
         end = np.array([END], "<u4").tobytes()
         shard, start, held, doc_ids, texts = 0, 0, 0, [], []
