@@ -113,6 +113,11 @@ class WordEncoder:
         """Ids of one word, as little-endian 32-bit integers."""
         raise NotImplementedError
 
+    def forget(self) -> None:
+        """Drop the kept pieces; the vocabulary stays."""
+        self.pieces.clear()
+        self.other_words.cache_clear()
+
     def split_and_encode(self, text: str) -> bytes:
         words = SPLIT.findall(text)
         if len(words) == 1:
@@ -206,6 +211,9 @@ class Decoder:
         """The text of ids written by ``encode``; bytes that are no text become U+FFFD."""
         return b"".join(map(self.text_of.__getitem__, np.frombuffer(ids, "<u4").tolist())).decode("utf-8", "replace")
 
+    def forget(self) -> None:
+        """Nothing but the vocabulary is kept."""
+
 
 @lru_cache(2)
 def _coder(kind: type, description: str) -> PrefixEncoder | Decoder:
@@ -218,23 +226,26 @@ def tokenizer_description(path: str | None = None) -> str:
         return file.read()
 
 
-def _map_column(df: DataFrame, source: str, target: str, kind: str, description: str, coder: type, keep: bool = False) -> DataFrame:
-    """Add ``target``, each value of ``source`` encoded or decoded; ``source`` is dropped unless ``keep``."""
+def _map_texts(df: DataFrame, description: str, steps: list[tuple[str, str, type]], keep: list[str]) -> DataFrame:
+    """Add a column for each step (source, target, coder), all in one worker; of the others, return ``keep``."""
     shared = df.sparkSession.sparkContext.broadcast(description)  # a vocabulary file, a few MB at most
-    others = [c for c in df.columns if keep or c != source]
 
     def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        one = _coder(coder, shared.value)
-        act = one.decode if coder is Decoder else one.encode
-        arrow = pa.binary() if kind == "binary" else pa.string()
+        coders = [_coder(coder, shared.value) for *_, coder in steps]
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
                 part = batch.slice(at, 500)
-                values = pa.array([act(x) for x in part.column(source).to_pylist()], arrow)
-                yield pa.RecordBatch.from_arrays([*[part.column(c) for c in others], values], [*others, target])
+                columns = {name: part.column(name) for name in part.schema.names}
+                for (source, target, coder), one in zip(steps, coders):
+                    act, kind = (one.decode, pa.string()) if coder is Decoder else (one.encode, pa.binary())
+                    columns[target] = pa.array(map(act, columns[source].to_pylist()), kind)
+                yield pa.RecordBatch.from_arrays([columns[name] for name in names], names)
+        for one in coders:  # a worker waits for its next task without the texts of this one
+            one.forget()
 
-    fields = [f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema if f.name in others]
-    return df.mapInArrow(convert, ", ".join([*fields, f"`{target}` {kind}"]))
+    made = [f"`{target}` {'string' if coder is Decoder else 'binary'}" for _, target, coder in steps]
+    names = [*keep, *[target for _, target, _ in steps]]
+    return df.mapInArrow(convert, ", ".join([*[f"`{c}` {df.schema[c].dataType.simpleString()}" for c in keep], *made]))
 
 
 def encode(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
@@ -243,27 +254,28 @@ def encode(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
     Null and empty texts have no ids.  Repeated rows are encoded each.
     """
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    return _map_column(texts, "text", "ids", "binary", tokenizer_description(tokenizer), PrefixEncoder)
+    return _map_texts(texts, tokenizer_description(tokenizer), [("text", "ids", PrefixEncoder)], ["doc_id"])
 
 
-def decode(encoded: DataFrame, tokenizer: str | None = None, keep_ids: bool = False) -> DataFrame:
-    """``encoded`` with the text that its column ids stands for, in place of ids or, with ``keep_ids``, next to it."""
-    return _map_column(encoded, "ids", "text", "string", tokenizer_description(tokenizer), Decoder, keep_ids)
+def decode(encoded: DataFrame, tokenizer: str | None = None) -> DataFrame:
+    """``encoded`` with the text that its column ids stands for in place of ids."""
+    keep = [c for c in encoded.columns if c != "ids"]
+    return _map_texts(encoded, tokenizer_description(tokenizer), [("ids", "text", Decoder)], keep)
 
 
-def token_digests(docs: DataFrame, tokenizer: str | None = None, keep_ids: bool = False) -> DataFrame:
-    """Encode and decode every text: doc_id, n_tokens, ids_sha256, decoded_sha256 and, with ``keep_ids``, ids."""
-    encoded = encode(docs, tokenizer).select(
-        "doc_id",
+def token_digests(docs: DataFrame, tokenizer: str | None = None, keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
+    """Encode and decode every text: the columns ``keep``, n_tokens, ids_sha256, decoded_sha256 and ids."""
+    texts = docs.select(*keep, F.coalesce("text", F.lit("")).alias("__text"))
+    steps = [("__text", "ids", PrefixEncoder), ("ids", "decoded", Decoder)]
+    return _map_texts(texts, tokenizer_description(tokenizer), steps, list(keep)).select(
+        *keep,
         (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
         "ids",
     )
-    return decode(encoded, tokenizer, keep_ids).select(
-        "doc_id", "n_tokens", "ids_sha256", F.sha2("text", 256).alias("decoded_sha256"), *["ids"] * keep_ids
-    )
 
 
 def tokens_of_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Number and digest of the token ids of every document of the corpus, and of the text they decode to."""
-    return token_digests(documents(spark, folder))
+    return token_digests(documents(spark, folder)).drop("ids")

@@ -8,6 +8,7 @@ training order.  A source that is asked for more than it holds is read again.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -120,7 +121,29 @@ def training_order(docs: DataFrame, **options) -> DataFrame:
     )
     same = F.col("doc_id").eqNullSafe(F.col("__doc")) & F.col("source").eqNullSafe(F.col("__source"))
     copies = docs.join(plan, same).select(*docs.columns, F.explode("__moments").alias("__moment"))
-    return copies.sort("__moment").select(*docs.columns)
+    return copies.sort("__moment", "doc_id").select(*docs.columns)
+
+
+def with_position(ordered: DataFrame) -> DataFrame:
+    """Add position, which numbers the training order from 0, to ``ordered``.
+
+    ``ordered`` is the written result of ``training_order``, read back.  Spark writes the rows in
+    order into files whose names are numbered, but reads the files in any order.  The rows of a
+    table that isn't read from files directly are numbered as they come, with gaps.
+    """
+    try:
+        ordered.select("_metadata.row_index")
+    except AnalysisException:
+        return ordered.select(F.monotonically_increasing_id().alias("position"), *ordered.columns)
+    file = F.col("_metadata.file_name")
+    numbers = [F.regexp_extract("file", pattern, 1).cast("long") for pattern in (r"^part-(\d+)", r"-c(\d+)")]
+    earlier = Window.orderBy(*numbers).rowsBetween(Window.unboundedPreceding, -1)
+    files = ordered.groupBy(file.alias("file")).agg(F.count("*").alias("rows"))
+    starts = files.select(F.col("file").alias("__file"), F.coalesce(F.sum("rows").over(earlier), F.lit(0)).alias("__start"))
+    placed = ordered.select("*", file.alias("__name"), F.col("_metadata.row_index").alias("__row"))
+    # One row per file, so the broadcast side is bounded by their number.
+    joined = placed.join(F.broadcast(starts), F.col("__name") == F.col("__file"))
+    return joined.select((F.col("__start") + F.col("__row")).alias("position"), *ordered.columns)
 
 
 def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -92,12 +92,13 @@ def frequent_lines(rows: DataFrame, max_share: float = MAX_LINE_SHARE, min_docum
     """(host, hash) of the lines that too many different documents of a host hold.
 
     Documents that hold a line are different if their other lines are, so copies of one
-    document count once and a text isn't taken for boilerplate because it was copied.
+    document count once: among those that hold a line, where they would make a text boilerplate
+    because it was copied, and in the host's total, where they would hide boilerplate.
     """
-    hosts = rows.groupBy("host").agg(F.count("*").alias("host_documents"))
-    held = rows.select("host", F.array_distinct("lines.hash").alias("hashes"))
     every = F.aggregate("hashes", F.lit(0).cast("long"), lambda done, line: done.bitwiseXOR(line))
-    once = held.select("host", every.alias("every"), F.explode("hashes").alias("hash"))
+    held = rows.select("host", F.array_distinct("lines.hash").alias("hashes")).withColumn("every", every)
+    hosts = held.select("host", "every").distinct().groupBy("host").agg(F.count("*").alias("host_documents"))
+    once = held.select("host", "every", F.explode("hashes").alias("hash"))
     counted = (
         once.select("host", "hash", F.col("every").bitwiseXOR(F.col("hash")).alias("others"))
         .distinct()

@@ -16,6 +16,7 @@ import hashlib
 import hmac
 import re
 from collections.abc import Iterator
+from secrets import token_bytes
 
 import pandas as pd
 import pyarrow as pa
@@ -42,10 +43,11 @@ SYLLABLES = {
     "cyrillic": "ба бе во гор да дол за ка ков ла лен ма мир но пет ра рос са сол та тер фе хо чер ша".split(),
 }
 
-_TITLE = rf"(?:{'|'.join(TITLES)})\.? (?:(?:Dr|Prof|Professor|Doktor)\.? )*"
+_DEGREE = "Dr|Prof|Professor|Doktor"
+_TITLE = rf"(?:{'|'.join(TITLES)})\.? (?:(?:{_DEGREE})\.? )*"
 _CAPITAL = r"[^\W\d_a-zа-яёß-öø-ÿ]"
 #: An initial, or a word of a name; forms of address, what says junior or marks the genitive are no part of it.
-_NAME = rf"(?:{_CAPITAL}\.|(?!(?:Jr|Sr|{'|'.join(TITLES)})\b){_CAPITAL}(?:[\w-]|['’](?!s\b))+|{_CAPITAL}(?= {_CAPITAL}))"
+_NAME = rf"(?:{_CAPITAL}\.|(?!(?:Jr|Sr|{_DEGREE}|{'|'.join(TITLES)})\b){_CAPITAL}(?:[\w-]|['’](?!s\b))+|{_CAPITAL}(?= {_CAPITAL}))"
 _PARTICLES = r"(?:(?:von|van|der|den|de|del|della|di|da|do|dos|du|la|las|los|le|zu|zur|y) )*"
 #: What a number has besides its national digits: a country code, or the zero dialled inside the country.
 _COUNTRY = re.compile(r"^(?:\+|00(?=[1-9]))(?:1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})|\(0\)|^\(?0")
@@ -63,7 +65,8 @@ ENTITY = re.compile(
     rf"|(?<![\w.+])(?:{_ABROAD}\d{{2,5}}|0\d{{2,4}}|\(0\d{{2,4}}\))[ ./-]\d{{5,9}}(?!\w))"
     rf"|(?P<name>(?<!\w){_TITLE}{_PARTICLES}{_NAME}(?:[ -]?{_PARTICLES}{_NAME})*)"
 )
-_TITLED, _WORDS = re.compile(_TITLE), re.compile(rf"(?<!\w){_NAME}")
+#: The words of a name once it is found; its last letter may have been told by what followed it.
+_TITLED, _WORDS = re.compile(_TITLE), re.compile(rf"(?<!\w)(?:{_NAME}|{_CAPITAL}(?!\w))")
 KINDS = tuple(ENTITY.groupindex)
 #: Everything detected holds one of these or a form of address.
 _SIGN = re.compile(r"[\d@]")
@@ -134,7 +137,8 @@ def surrogate(key: bytes, kind: str, value: str, attempt: int = 0, attempts: dic
         script, letter = value.rstrip(".").split(" ")
         first, size = (0x430, 32) if script == "cyrillic" else (97, 26)
         turn = 1 + Draw(key, kind, script, 0).below(size - 1)
-        return f"{script} {chr(first + (ord(letter) - first + turn) % size)}{'.' * value.endswith('.')}"
+        # Some capitals, such as the dotted I, are two characters in lower case.
+        return f"{script} {chr(first + (ord(letter[0]) - first + turn) % size)}{'.' * value.endswith('.')}"
     draw = Draw(key, kind, value, attempt)
 
     def alike(text: str, first: int = 0) -> str:
@@ -306,8 +310,13 @@ def replace_personal_data(docs: DataFrame, key: bytes) -> DataFrame:
     return joined.select(*others, "text", "__attempts").mapInArrow(rewrite, schema)
 
 
-def documents_with_surrogates(spark: SparkSession, folder: str, key: bytes = b"replace this key") -> DataFrame:
-    """The texts of the corpus with personal data replaced, and how much was found in each."""
+def documents_with_surrogates(spark: SparkSession, folder: str, key: bytes | None = None) -> DataFrame:
+    """The texts of the corpus with personal data replaced, and how much was found in each.
+
+    Without a ``key`` a random one is used and forgotten, so nobody can compute the surrogates
+    again; give one to have the same surrogates in several runs.
+    """
+    key = key or token_bytes(32)
     return replace_personal_data(documents(spark, folder).select("doc_id", "text"), key).select(
         "doc_id", "text", *[F.col(f"found.{kind}").cast("long").alias(f"n_{kind}") for kind in KINDS]
     )

@@ -57,6 +57,15 @@ def test_a_frequent_line_may_be_the_longest_and_copied(spark):
     assert not any(note in text for text in out.values()) and out[184] == copied
 
 
+def test_copies_of_another_text_do_not_protect_a_frequent_line(spark):
+    note = "this made up notice stands below every text of the site you read"
+    texts = [f"{' '.join(f'word{i}x{j}' for j in range(12))}" + f"\n{note}" * (i < 40) for i in range(140)]
+    copied = " ".join(f"copy{j}" for j in range(12))
+    docs = spark.createDataFrame([(i, t, "a") for i, t in enumerate([*texts, *[copied] * 9000])], "doc_id long, text string, source string")
+    assert quality_rules.clean(docs).where(F.contains("text", F.lit(note))).count() == 0
+    assert quality_rules.clean(docs).count() == 9140
+
+
 def test_copies(odd_docs, no_docs, odd_rows):
     rows = exact_copies.find_copies(odd_docs, block_chars=16).collect()
     groups = defaultdict(list)

@@ -42,14 +42,19 @@ def test_token_digests(odd_docs, no_docs, odd_rows, library):
         digest = hashlib.sha256(np.array(ids, "<u4").tobytes()).hexdigest()
         return doc_id, len(ids), digest, hashlib.sha256((text or "").encode()).hexdigest()
 
-    assert Counter(map(tuple, bpe.token_digests(odd_docs).collect())) == Counter(row(r[0], r[1]) for r in odd_rows)
+    got = bpe.token_digests(odd_docs).drop("ids").collect()
+    assert Counter(map(tuple, got)) == Counter(row(r[0], r[1]) for r in odd_rows)
     assert bpe.token_digests(no_docs).count() == 0
 
 
-def test_pipeline_ends_with_token_ids(odd_docs, odd_rows, library):
-    got = corpus_pipeline.to_tokens(odd_docs.sparkSession, odd_docs, "").collect()
-    want = Counter((r[0], np.array(_ids(library, r[1]), "<u4").tobytes()) for r in odd_rows)
-    assert Counter((r["doc_id"], bytes(r["ids"])) for r in got) == want
+def test_pipeline_ends_with_token_ids_in_training_order(spark, library, scratch):
+    docs = spark.createDataFrame([(i, f"text {i} " * (i % 7), f"s{i % 3}", "en") for i in range(400)], "doc_id long, text string, source string, lang string")
+    mixed = corpus_pipeline.mix_sources(spark, docs, "")
+    mixed.write.option("maxRecordsPerFile", 37).parquet(f"{scratch}/mixed")
+    got = corpus_pipeline.to_tokens(spark, spark.read.parquet(f"{scratch}/mixed"), "").collect()
+    want = [(r["doc_id"], np.array(_ids(library, r["text"]), "<u4").tobytes()) for r in mixed.collect()]
+    assert [(r["doc_id"], bytes(r["ids"])) for r in sorted(got, key=lambda r: r["position"])] == want
+    assert len({r["position"] for r in got}) == len(want)
 
 
 def test_grammar_round_trip():
@@ -165,6 +170,20 @@ def test_whole_names_and_their_other_mentions(spark):
     assert parts[1] == parts[4] and parts[2] == parts[3]
 
 
+def test_any_text_with_names_can_be_rewritten(spark):
+    # Made-up sentences, some with letters that change their length in lower case.
+    texts = ["Ms K I love you", "Mr A B came", "so Mr İ. Yılmaz came", "Herr Dr. 's"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    out = [r["text"] for r in sorted(surrogates.replace_personal_data(docs, b"key").collect())]
+    assert out[0].endswith(" I love you") and "Yılmaz" not in out[2] and out[3] == texts[3]
+    parts = [*surrogates.TITLES, *"Dr. K I J. İ. İ Smith O'Neil-Smith III van de Müller Иван 王 Γιώργος love 's - \n . ß ǅ x1 12".split(" ")]
+    draw = random.Random(9)
+    for _ in range(5000):
+        text = "".join(draw.choice(parts) + draw.choice(["", " ", " "]) for _ in range(draw.randint(1, 9)))
+        for start, end, kind, value in surrogates.detect(text):
+            surrogates.written_like(kind, text[start:end], surrogates.surrogate(b"key", kind, value))
+
+
 def test_phone_numbers_of_other_countries():
     # Made-up numbers; each pair is one number.
     for pair in [("01 23 45 67 89", "+33 1 23 45 67 89"), ("030 1234567", "+49 30 1234567"), ("(030) 1234567", "+49301234567")]:
