@@ -37,8 +37,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def to_tokens(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Token ids of every document, with their number and the digest of the text they decode to."""
-    return bpe.token_digests(docs, keep_ids=True)
+    """Token ids of every document, its position in training, and the digest of the text they decode to."""
+    return bpe.token_digests(mixing.with_position(docs), keep=("position", "doc_id"))
 
 
 STAGES = [
