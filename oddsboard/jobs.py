@@ -35,7 +35,7 @@ from oddsboard.operators import board_ops, consensus, display, markets, quotes,
 from oddsboard.operators.curve_fit import fit_vig_curves as fit_curves
 from oddsboard.operators.entities import resolve_entities as resolve
 from oddsboard.operators.game_lines import normalize_game_lines as normalize_lines
-from oddsboard.plans import home_runs, landing, lines, props, stored
+from oddsboard.plans import comparisons, feeds, home_runs, landing, lines, props, stored
 from oddsboard.plans.slates import default_slate_time
 from oddsboard.session import materialize, scratch_path, work_dir
 from oddsboard.operators.ordering import dense_index
@@ -139,6 +139,31 @@ def home_run_board(spark: SparkSession, base: str) -> DataFrame:
     return _publish(spark, "home_run_board", board, ["player", "bet_type"], metrics)
 
 
+# ----------------------------------------------------------------- comparisons of prices
+
+
+def closing_line_value(spark: SparkSession, base: str) -> DataFrame:
+    """Best price of each bet at each snapshot before its game, against the closing price."""
+    return comparisons.closing_line_value(_t(spark, base, "sport_events"), _t(spark, base, "odds_payloads"))
+
+
+def arbitrage_board(spark: SparkSession, base: str) -> DataFrame:
+    """Opposite bets that together cost less than they pay, with the profit and the stakes."""
+    return comparisons.arbitrage_board(_t(spark, base, "sport_events"), _t(spark, base, "odds_payloads"))
+
+
+def book_price_report(spark: SparkSession, base: str) -> DataFrame:
+    """How often each book has the best price, and its margin, per sport and market."""
+    return comparisons.book_price_report(_t(spark, base, "sport_events"), _t(spark, base, "odds_payloads"))
+
+
+def unified_name_board(spark: SparkSession, base: str) -> DataFrame:
+    """Best price and value ratio per bet of the books' own feeds, names unified."""
+    return feeds.unified_name_board(
+        _t(spark, base, "feed_quotes"), _t(spark, base, "name_aliases"), _t(spark, base, "sport_events")
+    )
+
+
 # ----------------------------------------------------------------- boards from stored files
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -55,8 +57,8 @@ def quarantined_payloads(payloads: DataFrame) -> DataFrame:
     return payload_status(payloads).where(F.col("status") != "ok").withColumnRenamed("status", "reason")
 
 
-def outcome_rows(payloads: DataFrame, keep_null_price: bool = False) -> DataFrame:
-    """One row per outcome of the status-200 payloads, with 0-based positions.
+def outcome_rows(payloads: DataFrame, keep_null_price: bool = False, carry: Sequence[str] = ()) -> DataFrame:
+    """One row per outcome of the status-200 payloads, with 0-based positions and the columns ``carry``.
 
     The three nested arrays are flattened inside each payload row with
     higher-order functions and then exploded once, so the payload's own columns
@@ -90,6 +92,7 @@ def outcome_rows(payloads: DataFrame, keep_null_price: bool = False) -> DataFram
     if not keep_null_price:
         flat = F.filter(flat, lambda o: o["price"].isNotNull())
     extra = [c for c in ("sport_key", "snapshot_ts", "received_at") if c in payloads.columns]
+    extra += [c for c in carry if c not in extra]
     # The outer form keeps Spark from inferring a non-empty filter on ``flat`` below
     # the generator, which would build the flattened array a second time; the one
     # all-null row it gives a payload without outcomes is dropped right after.

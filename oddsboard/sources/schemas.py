@@ -111,4 +111,15 @@ TABLES: dict[str, T.StructType] = {
             T.StructField("canonical", T.StringType()),
         ]
     ),
+    "feed_quotes": T.StructType(
+        [
+            T.StructField("quote_id", T.LongType()),
+            T.StructField("event_id", T.StringType()),
+            T.StructField("snapshot_ts", T.TimestampType()),
+            T.StructField("book", T.StringType()),
+            T.StructField("market", T.StringType()),
+            T.StructField("name", T.StringType()),
+            T.StructField("price", T.DoubleType()),
+        ]
+    ),
 }

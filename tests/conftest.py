@@ -22,6 +22,7 @@ TABLES = [
     "curve_docs",
     "threshold_ladders",
     "name_aliases",
+    "feed_quotes",
 ]
 
 

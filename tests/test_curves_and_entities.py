@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
 
 import numpy as np
 import pytest
@@ -84,6 +85,43 @@ def test_a_frequent_name_two_letters_off_hides_no_right_name(spark):
     assert [out[i] for i in range(6)] == ["Dan Smith", *names[1:]]
 
 
+def _resolved(spark, pages: dict[int, list[str]]) -> dict[int, list[str]]:
+    """Canonical names of each page's players, in the order given."""
+    rows = [(page, i, f"Site{page % 3}", name, "1+ HR", 450) for page, names in pages.items() for i, name in enumerate(names)]
+    quotes = spark.createDataFrame(rows, "page_id long, position int, book string, player string, bet_type string, odds int")
+    found = resolve_entities(quotes, table_frame(spark, "name_aliases", [])).collect()
+    by_place = {(r["page_id"], r["position"]): r["canonical_player"] for r in found}
+    return {page: [by_place[page, i] for i in range(len(names))] for page, names in pages.items()}
+
+
+def test_two_names_on_a_page_are_two_players(spark):
+    # Made-up players.  Josh and Jose share page 1; Jos is one letter off both; Al Roy and Al Ray are short.
+    pages = {
+        1: ["Josh Ramirez", "Jose Ramirez", "Luis Made", "Luis Made Jr."],
+        2: ["Jose Ramirez", "Luis Made Jr."], 3: ["Jose Ramirez", "Luis Made"], 4: ["Jos Ramirez"], 5: ["Josee Ramirez", "Al Roy"],
+        6: ["Al Roy"], 7: ["Al Ray"],
+    }
+    out = _resolved(spark, pages)
+    assert out[1] == pages[1] and out[2] == pages[2] and out[3] == pages[3]
+    assert out[4] == ["Jose Ramirez"] and out[5] == ["Jose Ramirez", "Al Roy"] and out[7] == ["Al Roy"]
+
+
+def test_two_players_never_merge_through_a_third_name(spark):
+    # Made-up players: page 1 lists two names that are each one letter off the name of pages 2 to 4.
+    pages = {1: ["Dan Smithe", "Dana Smith"], 2: ["Dan Smith"], 3: ["Dan Smith"], 4: ["Dan Smith"], 5: ["Dana Smith"], 6: ["Dann Smith"]}
+    out = _resolved(spark, pages)
+    assert out == pages | {1: ["Dan Smithe", "Dan Smith"], 5: ["Dan Smith"], 6: ["Dan Smith"]}
+
+
+def test_no_page_has_one_player_twice(spark):
+    # Made-up names of a few letters, so that most are close to others.
+    draw = random.Random(3)
+    pages = {p: sorted({"".join(draw.choices("ab", k=draw.randint(3, 5))) for _ in range(draw.randint(1, 4))}) for p in range(60)}
+    out = _resolved(spark, pages)
+    assert all(len(set(names)) == len(names) for names in out.values())
+    assert sum(a != b for p in pages for a, b in zip(pages[p], out[p])) > 0
+
+
 def test_margins_of_a_near_even_market(spark):
     sides = [("Over", "Made Up", -105.0, 10.5), ("Under", "Made Up", -115.0, 10.5)]
     rows = [payload(1, "e", [("one", "One", [("player_points", sides)])])]
