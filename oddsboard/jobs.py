@@ -35,10 +35,9 @@ from oddsboard.operators import board_ops, consensus, display, markets, quotes,
 from oddsboard.operators.curve_fit import fit_vig_curves as fit_curves
 from oddsboard.operators.entities import resolve_entities as resolve
 from oddsboard.operators.game_lines import normalize_game_lines as normalize_lines
-from oddsboard.plans import comparisons, feeds, home_runs, landing, lines, props, stored
+from oddsboard.plans import comparisons, feeds, home_runs, landing, lines, props, publishing, stored
 from oddsboard.plans.slates import default_slate_time
 from oddsboard.session import materialize, scratch_path, work_dir
-from oddsboard.operators.ordering import dense_index
 from oddsboard.sources import boards, curves, listings, manifest, pages, payloads, responses
 from oddsboard.sources.tables import read_table
 
@@ -60,10 +59,7 @@ def _manifest_time(m: DataFrame):
 
 def _outcomes(spark, base, with_seq=False) -> DataFrame:
     p = _t(spark, base, "odds_payloads")
-    rows = payloads.outcome_rows(p)
-    if not with_seq:
-        return rows
-    return dense_index(rows, payloads.PAYLOAD_KEYS, "seq")
+    return payloads.numbered_outcomes(p) if with_seq else payloads.outcome_rows(p)
 
 
 # ----------------------------------------------------------------- flagship
@@ -139,6 +135,14 @@ def home_run_board(spark: SparkSession, base: str) -> DataFrame:
     return _publish(spark, "home_run_board", board, ["player", "bet_type"], metrics)
 
 
+def published_board_files(spark: SparkSession, base: str) -> DataFrame:
+    """Publish every slate board at each midnight in turn and read back the files that are left."""
+    out = scratch_path(spark, "published_files")
+    tables = [_t(spark, base, name) for name in ("sport_events", "odds_payloads", "threshold_ladders")]
+    publishing.publish_boards(*tables, out)
+    return publishing.read_published(spark, out)
+
+
 # ----------------------------------------------------------------- comparisons of prices
 
 
@@ -657,6 +661,25 @@ def format_board(spark: SparkSession, base: str) -> DataFrame:
     return stored.format_board_job(_t(spark, base, "board_files"))
 
 
+def format_game_lines(spark: SparkSession, base: str) -> DataFrame:
+    """Display text of stored college board rows, prices of all books."""
+    rows = stored.classified_bets(_t(spark, base, "board_files"), ["cfb", "cfb_v1"])
+    return display.format_game_lines(rows.withColumn("kickoff_et", boards.cell("kickoff_et")))
+
+
+def page_value_tiers(spark: SparkSession, base: str) -> DataFrame:
+    """Shading tiers of matched home-run bets, poor values marked."""
+    return display.page_value_tiers(home_runs.matched_value_board(_t(spark, base, "match_responses")))
+
+
+def ev_value_tiers(spark: SparkSession, base: str) -> DataFrame:
+    """Shading of the expected return of every row of both stored EV boards."""
+    props_rows, lines_rows = props_ev_board(spark, base), game_lines_ev_board(spark, base)
+    both = props_rows.unionByName(lines_rows, allowMissingColumns=True)
+    keys = ["board_id", "event", "player", "stat_group", "threshold"]
+    return both.select(*keys, F.col("row_no").cast("int").alias("row_no"), "ev_pct", display.return_intensity(F.col("ev_pct")).alias("intensity"))
+
+
 def rank_board(spark: SparkSession, base: str) -> DataFrame:
     """Rows of every stored board ranked by value ratio."""
     rows = board_ops.with_metrics(board_ops.board_bets(_t(spark, base, "board_files")))

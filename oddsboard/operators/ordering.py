@@ -35,3 +35,21 @@ def dense_index(df: DataFrame, order: Sequence[Column | str], name: str) -> Data
     return placed.join(F.broadcast(offsets), "__part").select(
         *df.columns, (F.col("__before") + F.col("__nth") + 1).alias(name)
     )
+
+
+def earlier_total(df: DataFrame, key: str, value: str, name: str) -> DataFrame:
+    """(key, name): for each row of ``df``, whose keys are unique, the sum of ``value`` over all smaller keys.
+
+    Each range partition sums its own rows; only one total per partition is summed in one place.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    ordered = df.repartitionByRange(key).select(key, value, F.spark_partition_id().alias("__part")).checkpoint(eager=True)
+    before = Window.rowsBetween(Window.unboundedPreceding, -1)
+
+    def total(window) -> Column:
+        return F.coalesce(F.sum(value).over(window), F.lit(0))
+
+    parts = ordered.groupBy("__part").agg(F.sum(value).alias(value)).select("__part", total(before.orderBy("__part")).alias("__before"))
+    within = ordered.withColumn("__within", total(before.partitionBy("__part").orderBy(key)))
+    # One narrow row per partition, so the broadcast side is bounded by their number.
+    return within.join(F.broadcast(parts), "__part").select(key, (F.col("__before") + F.col("__within")).alias(name))

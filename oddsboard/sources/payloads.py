@@ -10,7 +10,10 @@ from pyspark.sql import functions as F
 PAYLOAD_KEYS = ["payload_id", "book_pos", "market_pos", "outcome_pos"]
 
 
-def _n_outcomes(bookmakers: Column) -> Column:
+def _n_outcomes(bookmakers: Column, priced_only: bool = False) -> Column:
+    def number(outcomes: Column) -> Column:
+        return F.size(F.filter(outcomes, lambda o: o["price"].isNotNull()) if priced_only else outcomes)
+
     return F.aggregate(
         F.coalesce(bookmakers, F.array()),
         F.lit(0).cast("bigint"),
@@ -18,7 +21,7 @@ def _n_outcomes(bookmakers: Column) -> Column:
         + F.aggregate(
             F.coalesce(b["markets"], F.array()),
             F.lit(0).cast("bigint"),
-            lambda acc2, m: acc2 + F.coalesce(F.size(m["outcomes"]), F.lit(0)),
+            lambda acc2, m: acc2 + F.coalesce(number(m["outcomes"]), F.lit(0)),
         ),
     )
 
@@ -57,12 +60,15 @@ def quarantined_payloads(payloads: DataFrame) -> DataFrame:
     return payload_status(payloads).where(F.col("status") != "ok").withColumnRenamed("status", "reason")
 
 
-def outcome_rows(payloads: DataFrame, keep_null_price: bool = False, carry: Sequence[str] = ()) -> DataFrame:
+def outcome_rows(
+    payloads: DataFrame, keep_null_price: bool = False, carry: Sequence[str] = (), with_nth: bool = False
+) -> DataFrame:
     """One row per outcome of the status-200 payloads, with 0-based positions and the columns ``carry``.
 
     The three nested arrays are flattened inside each payload row with
     higher-order functions and then exploded once, so the payload's own columns
-    are carried without any join or shuffle.  Missing arrays give no rows.
+    are carried without any join or shuffle.  Missing arrays give no rows.  ``with_nth``
+    adds nth, the 0-based place of the outcome among those of its payload.
     """
     flat = F.flatten(
         F.transform(
@@ -96,11 +102,27 @@ def outcome_rows(payloads: DataFrame, keep_null_price: bool = False, carry: Sequ
     # The outer form keeps Spark from inferring a non-empty filter on ``flat`` below
     # the generator, which would build the flattened array a second time; the one
     # all-null row it gives a payload without outcomes is dropped right after.
-    return (
-        payloads.where(F.col("http_status") == 200)
-        .select("payload_id", "event_id", *extra, F.inline_outer(flat))
-        .where(F.col("book_pos").isNotNull())
+    usable, keep = payloads.where(F.col("http_status") == 200), ["payload_id", "event_id", *extra]
+    if with_nth:
+        placed = usable.select(*keep, F.posexplode_outer(flat).alias("nth", "outcome"))
+        return placed.where(F.col("nth").isNotNull()).select(*keep, "nth", "outcome.*")
+    return usable.select(*keep, F.inline_outer(flat)).where(F.col("book_pos").isNotNull())
+
+
+def numbered_outcomes(payloads: DataFrame) -> DataFrame:
+    """``outcome_rows`` with ``seq``, their number from 1 in the order of payload and position.
+
+    An outcome's number is its place in the payload after the outcomes of all earlier payloads.
+    So only one narrow row per payload, with its count, is sorted; the outcomes never are.
+    """
+    from oddsboard.operators.ordering import earlier_total
+
+    counts = payloads.where(F.col("http_status") == 200).select(
+        "payload_id", _n_outcomes(F.col("bookmakers"), priced_only=True).alias("n")
     )
+    placed = payloads.join(earlier_total(counts, "payload_id", "n", "before"), "payload_id")
+    rows = outcome_rows(placed, carry=["before"], with_nth=True)
+    return rows.withColumn("seq", F.col("before") + F.col("nth") + 1).drop("before", "nth")
 
 
 OUTCOME_COLUMNS = [
@@ -123,13 +145,9 @@ def flatten_outcomes(payloads: DataFrame, with_seq: bool = True) -> DataFrame:
     """Flatten payloads to one row per book, market and outcome; null prices give no row.
 
     ``seq`` numbers the rows 1..N over the whole output in (payload_id, book_pos,
-    market_pos, outcome_pos) order.  It is computed with a distributed dense index
-    (range sort, checkpoint, per-partition offsets) rather than a single-partition
-    window.  Jobs that only need first-wins order use the position columns instead.
+    market_pos, outcome_pos) order.  Jobs that only need first-wins order use the
+    position columns instead.
     """
-    rows = outcome_rows(payloads).select(*OUTCOME_COLUMNS)
     if not with_seq:
-        return rows
-    from oddsboard.operators.ordering import dense_index
-
-    return dense_index(rows, PAYLOAD_KEYS, "seq")
+        return outcome_rows(payloads).select(*OUTCOME_COLUMNS)
+    return numbered_outcomes(payloads).select(*OUTCOME_COLUMNS, "seq")

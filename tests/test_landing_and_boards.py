@@ -33,6 +33,16 @@ def test_landing_holds_the_last_input_only(spark, scratch):
         assert current_landing(spark, scratch).count() == len(ids)
 
 
+def test_a_run_without_quotes_stops_neither_landing_nor_history(spark, scratch):
+    events = table_frame(spark, "sport_events", [])
+    failed = payload_frame(spark, [payload(1, "e", None, status=500), payload(2, "e", None)])
+    for made, quotes in ((payload_frame(spark, []), 0), (failed, 0), (_payloads(spark, [3]), 1), (failed, 0)):
+        assert write_landing(events, made, f"{scratch}/landing").count() == quotes
+        assert current_landing(spark, f"{scratch}/landing").count() == quotes
+    for made, kept in ((failed, 0), (_payloads(spark, [3]), 1), (failed, 1)):
+        assert update_quote_history(landed_quotes(events, made), f"{scratch}/history").count() == kept
+
+
 def test_empty_response_is_set_aside(spark):
     fence = "```csv\n"
     texts = [(1, T0, f"{fence}```"), (2, T0, f"{fence}a,b\n1,2\n```"), (3, T0, "")]
