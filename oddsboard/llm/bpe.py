@@ -185,6 +185,10 @@ class PrefixEncoder(WordEncoder):
                 return False
             _, last, until_a = self.made_from[last]
 
+    def forget(self) -> None:
+        super().forget()
+        self.fits.cache_clear()
+
     def word(self, word: str) -> bytes:
         raw, fits = word.encode().decode("latin-1"), self.fits
         last_token, length_of = [-1] * (len(raw) + 1), [0] * (len(raw) + 1)

@@ -57,6 +57,18 @@ def test_pipeline_ends_with_token_ids_in_training_order(spark, library, scratch)
     assert len({r["position"] for r in got}) == len(want)
 
 
+def test_whole_pipeline(spark, odd_docs, no_docs, odd_rows, library, scratch):
+    columns = ["doc_id", "text", "source", "lang", "n_chars"]
+    for name, docs in (("odd", odd_docs), ("none", no_docs)):
+        docs.select(*columns).write.parquet(f"{scratch}/{name}/documents.parquet")
+    rows = sorted(corpus_pipeline.run(spark, f"{scratch}/odd").collect(), key=lambda r: r["position"])
+    texts = {r[0]: r[1] for r in odd_rows}
+    assert rows and [r["position"] for r in rows] == list(range(len(rows)))
+    assert all(np.frombuffer(r["ids"], "<u4").tolist() == _ids(library, texts[r["doc_id"]]) for r in rows)
+    assert {r["doc_id"] for r in rows} <= {0, 1, 2, 8, 9, 10, 12, 13, 14, None}
+    assert corpus_pipeline.run(spark, f"{scratch}/none").count() == 0
+
+
 def test_grammar_round_trip():
     draw = np.random.default_rng(1)
     ids = np.concatenate([draw.integers(0, 4, 3000), np.full(500, 2), draw.integers(0, 900, 500)])
