@@ -1,12 +1,13 @@
 """Secrets in texts: known forms, and strings that pass for random keys.
 
-Besides assignments, access keys and long hexadecimal strings, any string without spaces is
-a candidate if it mixes digits and letters.  Its encoding is inferred from its characters.
-Ordinary names and words use few letters often; a random key uses its whole alphabet
-evenly.  The chi-squared statistic of its character counts tells how unlikely so even a use
-would be in ordinary text of that length, and over all candidates of the corpus the share of
-false findings is held below a limit.  Runs and serial correlation must look random as well,
-which rules out counters, paddings and other patterns.
+Besides assignments, access keys and long hexadecimal strings, any long string without spaces
+that holds a letter is a candidate.  Its encoding is inferred from its characters, and three
+tests compare it with ordinary names and words of its length: these use few letters often
+(chi-squared), stay with lower case, capitals or digits for a while (runs) and take turns
+between vowels and consonants (serial correlation); a random key does none of it.  The three
+hardly depend on each other in ordinary strings, so their evidence adds up to one p-value.  Over
+all candidates of the corpus the share of false findings is held below a limit.  Strings that are
+not random in another way, such as counters and paddings, are ruled out.
 """
 
 from __future__ import annotations
@@ -30,16 +31,21 @@ ASSIGNED_CHARS = 8
 #: Strings tested for randomness.
 CANDIDATE = r"[A-Za-z0-9+/_-]{20,}={0,2}"
 #: Encodings in the order in which they are tried: (name, its strings, alphabet size, unevenness of
-#: ordinary text over that alphabet: size * sum of squared frequencies - 1).
+#: ordinary text over that alphabet: size * sum of squared frequencies - 1, share of its neighbours
+#: that differ in class).  Measured on 30,000 names in program sources.
 ENCODINGS = (
-    ("hex", r"^([0-9a-f]+|[0-9A-F]+)$", 16, 1.0),
-    ("base32", r"^[A-Z2-7]+=*$", 32, 1.1),
-    ("base36", r"^([0-9a-z]+|[0-9A-Z]+)$", 36, 1.4),
-    ("base64", r"^[A-Za-z0-9+/_-]+=*$", 64, 3.2),
+    ("hex", r"^([0-9a-f]+|[0-9A-F]+)$", 16, 1.0, 0.15),
+    ("base32", r"^[A-Z2-7]+=*$", 32, 1.1, 0.1),
+    ("base36", r"^([0-9a-z]+|[0-9A-Z]+)$", 36, 1.4, 0.1),
+    ("base64", r"^[A-Za-z0-9+/_-]+=*$", 64, 2.6, 0.26),
 )
+#: The chi-squared statistic of names scatters so much more than that of independent letters.
+SCATTER = 1.5
+#: Correlation of "is a vowel" between neighbours in names.
+VOWEL_TURNS = -0.35
 #: Accepted share of false findings among all findings of the corpus.
 FALSE_SHARE = 0.01
-#: Runs and serial correlation may be so many standard deviations from a random string's.
+#: Runs above the middle and serial correlation of the codes may be so many standard deviations from a random string's.
 DEVIATIONS = 3.5
 
 
@@ -72,10 +78,10 @@ def lower_tail(z: Column) -> Column:
 
 
 def randomness(candidates: DataFrame) -> DataFrame:
-    """Add to ``candidates`` (found, ...): encoding, length, p (that ordinary text is as even) and patterned."""
+    """Add to ``candidates`` (found, ...): encoding, length, p (that ordinary text looks as random) and patterned."""
     bare = F.regexp_replace("found", "=+$", "")
     tested = candidates.withColumn("chars", F.split(bare, "")).withColumn("length", F.size("chars"))
-    names = [F.when(F.col("found").rlike(form), F.struct(F.lit(n).alias("name"), F.lit(k).alias("size"), F.lit(u).alias("uneven"))) for n, form, k, u in ENCODINGS]
+    names = [F.when(F.col("found").rlike(form), F.struct(F.lit(n).alias("name"), F.lit(k).alias("size"), F.lit(u).alias("uneven"), F.lit(c).alias("changes"))) for n, form, k, u, c in ENCODINGS]
     tested = tested.withColumn("encoding", F.coalesce(*names)).withColumn("codes", F.transform("chars", F.ascii))
     n, size = F.col("length").cast("double"), F.col("encoding.size")
 
@@ -86,9 +92,26 @@ def randomness(candidates: DataFrame) -> DataFrame:
         lambda total, c: total + F.pow(F.size(F.filter("codes", lambda x: x == c)).cast("double"), F.lit(2.0)),
     )
     usual = n * F.col("encoding.uneven")
-    even = (size * squares / n - n - (size - 1 + usual)) / F.sqrt(2.0 * (size - 1) + 4 * usual)
-
-    # Correlation of neighbours, and runs above and below the middle.
+    even = (size * squares / n - n - (size - 1 + usual)) / F.sqrt(2.0 * (size - 1) + 4 * usual) / SCATTER
+
+    # Runs of one class: lower case, capitals, digits, signs.
+    classes = bare
+    for members, letter in (("[a-z]", "a"), ("[A-Z]", "A"), ("[0-9]", "0"), ("[^aA0]", "_")):
+        classes = F.regexp_replace(classes, members, letter)
+    changes, rate = F.length(F.regexp_replace(classes, r"(.)\1*", "$1")) - 1, F.col("encoding.changes")
+    steady = (rate * (n - 1) - changes) / F.sqrt(rate * (1 - rate) * (n - 1))
+
+    # Serial correlation of "is a vowel".  With k vowels, their deviations multiply to sums of counts.
+    vowels = F.regexp_replace(F.regexp_replace(F.lower(bare), "[aeiouy]", "+"), "[^+]", "-")
+    k = F.length(F.replace(vowels, F.lit("-"), F.lit(""))).cast("double")
+    pairs = F.regexp_count(vowels, F.lit(r"\+(?=\+)"))
+    ends = F.when(F.startswith(vowels, F.lit("+")), 1).otherwise(0) + F.when(F.endswith(vowels, F.lit("+")), 1).otherwise(0)
+    together = pairs - (2 * k - ends) * k / n + (n - 1) * k * k / (n * n)
+    turns = F.coalesce(F.try_divide(together, k - k * k / n), F.lit(0.0))
+    mixed = (VOWEL_TURNS - turns) * F.sqrt(n)
+    evidence = (even + steady + mixed) / F.sqrt(F.lit(3.0))
+
+    # Correlation of neighbouring codes, and runs above and below the middle.
     tested = tested.withColumn("mean", F.aggregate("codes", F.lit(0.0), lambda a, c: a + c) / n)
     off = F.transform("codes", lambda c: c - F.col("mean"))
     tested = tested.withColumn("off", off)
@@ -104,7 +127,7 @@ def randomness(candidates: DataFrame) -> DataFrame:
         *candidates.columns,
         F.col("encoding.name").alias("encoding"),
         "length",
-        lower_tail(even).alias("p"),
+        lower_tail(evidence).alias("p"),
         F.coalesce(patterned, F.lit(True)).alias("patterned"),
     )
 
@@ -145,8 +168,7 @@ def find_secrets(docs: DataFrame, false_share: float = FALSE_SHARE) -> DataFrame
 
     new = F.filter(
         "maybe",
-        lambda m: m["found"].rlike("[0-9]")
-        & m["found"].rlike("[A-Za-z]")
+        lambda m: m["found"].rlike("[A-Za-z]")
         & ~F.exists("known", lambda s: (s["start"] < m["end"]) & (m["start"] < s["end"])),
     )
     candidates = rows.select("row", F.explode(new).alias("span")).select("row", "span", F.col("span.found").alias("found"))

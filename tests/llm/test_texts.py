@@ -145,6 +145,35 @@ def test_random_strings_are_told_from_names(spark):
     assert sum(i < 50 for i in found) >= 48 and sum(i >= 50 for i in found) <= 1
 
 
+@pytest.mark.parametrize("letters, least", [
+    ("0123456789abcdef", 0.8),
+    ("ABCDEFGHIJKLMNOPQRSTUVWXYZ234567", 0.6),
+    ("0123456789abcdefghijklmnopqrstuvwxyz", 0.8),
+    ("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/", 0.9),
+])
+def test_short_keys_of_every_encoding_are_found(spark, letters, least):
+    # Made-up keys of 20 to 31 characters, one to five ordinary names.
+    draw = random.Random(11)
+    parts = ["get", "Response", "section", "_model_", "internal", "heit", "lich", "-version2-", "Handler", "user", "tion", "9"]
+    keys = ["".join(draw.choices(letters, k=20 + i % 12)) for i in range(240)]
+    names = ["".join(draw.choices(parts, k=8)) for _ in range(1200)]
+    docs = spark.createDataFrame(list(enumerate(f"see {x} there" for x in keys + names)), "doc_id long, text string")
+    found = [r["doc_id"] for r in secrets.find_secrets(docs).collect() if r["random"]]
+    assert sum(i < 240 for i in found) >= least * 240 and sum(i >= 240 for i in found) <= 0.02 * len(found)
+
+
+def test_digests_of_secrets(spark, tmp_path):
+    # Made-up credentials.
+    texts = ["password=abcdefgh12 AKIA" + "AB12" * 4, "deadbeef" * 5 + " token: " + "0123abcd" * 4, "é secret=short", None]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    kinds = ["assign", "access", "hex"]
+    for r in secrets.secrets_of_documents(spark, str(tmp_path)).collect():
+        want = _known(texts[r["doc_id"]] or "")
+        base = ",".join(f"{kinds[kind]}:{start}:{end}" for start, kind, end in want)
+        assert [r["n_assign"], r["n_access"], r["n_hex"]] == [sum(k == i for _, k, _ in want) for i in range(3)]
+        assert r["base_sha256"] == hashlib.sha256(base.encode()).hexdigest() and r["spans"] == base
+
+
 def test_surrogates(spark, odd_docs, no_docs):
     # Made-up people, addresses and numbers.
     texts = [
