@@ -12,6 +12,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 from oddsboard.llm.frames import documents, running_totals, saved
 
@@ -48,30 +49,42 @@ def hilbert_index(cells: list[np.ndarray], bits: int) -> np.ndarray:
     return index
 
 
-def _ordered_number(value: Column) -> Column:
-    """A number that orders strings by their first seven bytes."""
-    return F.conv(F.rpad(F.hex(F.substring(F.encode(value, "UTF-8"), 1, 7)), 14, "0"), 16, 10).cast("long")
-
-
-def cell_bounds(docs: DataFrame, dimensions: dict[str, Column], bits: int = BITS) -> dict[str, list[int]]:
-    """Per dimension, the upper bounds of its equally filled ranges, over all rows: 2^bits numbers at most."""
+def size_bounds(docs: DataFrame, column: str, bits: int = BITS) -> list[int]:
+    """Upper bounds of the equally filled ranges of a number, over all rows: below 2^bits numbers."""
     steps = [i / 2**bits for i in range(1, 2**bits)]
-    row = docs.agg(*[F.percentile_approx(c, steps, 10_000).alias(n) for n, c in dimensions.items()]).first()
-    return {n: sorted(set(row[n] or [])) for n in dimensions}
+    return sorted(set(docs.agg(F.percentile_approx(column, steps, 10_000)).first()[0] or []))
 
 
-def place(docs: DataFrame, shards: int = SHARDS, bits: int = BITS) -> DataFrame:
-    """Put every row of ``docs`` (doc_id, text, source, lang) into a shard.
+def name_bounds(docs: DataFrame, column: str, bits: int = BITS) -> list[str]:
+    """First values of the equally filled ranges of a string, but for the lowest: below 2^bits strings.
 
-    Returns doc_id, source, lang, size (UTF-8 bytes of the text and ROW_BYTES), text_crc32,
-    curve (place of its cell), shard and slot (place in the shard, from 0).  The numbers of
-    rows of two shards differ by one at most.  Null texts are empty; null metadata is in the
-    lowest range.  Equal texts with equal metadata are neighbours.  Repeated rows get slots of
-    their own.
+    The distinct values are counted and ranked whole, so names that start alike are told apart.
     """
+    counts = docs.where(F.col(column).isNotNull()).groupBy(column).agg(F.count("*").alias("n"))
+    ranked = saved(running_totals(counts, [F.col(column)], {"before": F.col("n")}), "ranked")
+    rows = ranked.agg(F.sum("n")).first()[0] or 1
+    cell = F.expr(f"before * {2**bits} div {rows}")
+    firsts = ranked.groupBy(cell.alias("cell")).agg(F.min(column).alias("first")).collect()  # 2^bits rows at most
+    return sorted((r["first"] for r in firsts), key=str.encode)[1:]
+
+
+def _cell(value: Column, bounds: list, kind: str) -> Column:
+    """Range of ``value``: the number of bounds up to it (names) or below it (numbers); nulls are in the lowest."""
+    passed = (lambda b: b <= value) if kind == "string" else (lambda b: b < value)
+    known = F.array(*[F.lit(b) for b in bounds]).cast(f"array<{kind}>")
+    return F.coalesce(F.size(F.filter(known, passed)), F.lit(0))
+
+
+@F.pandas_udf(LongType())
+def _curve(source: pd.Series, lang: pd.Series, size: pd.Series, bits: pd.Series) -> pd.Series:
+    return pd.Series(hilbert_index([source.to_numpy(), lang.to_numpy(), size.to_numpy()], int(bits.iloc[0]) if len(bits) else 1))
+
+
+def _place(rows: DataFrame, shards: int, bits: int) -> DataFrame:
+    """``place`` for rows that have a number of their own in the column row, which is returned too."""
     narrow = saved(
-        docs.select(
-            F.monotonically_increasing_id().alias("row"),
+        rows.select(
+            "row",
             "doc_id",
             "source",
             "lang",
@@ -80,25 +93,51 @@ def place(docs: DataFrame, shards: int = SHARDS, bits: int = BITS) -> DataFrame:
         ),
         "metadata",
     )
-    dimensions = {"source": _ordered_number(F.col("source")), "lang": _ordered_number(F.col("lang")), "size": F.col("size")}
-    bounds = cell_bounds(narrow, dimensions, bits)
-
-    @F.pandas_udf("long")
-    def curve(source: pd.Series, lang: pd.Series, size: pd.Series) -> pd.Series:
-        values = {"source": source, "lang": lang, "size": size}
-        cells = [np.searchsorted(bounds[n], v.fillna(-1).to_numpy(), "left") for n, v in values.items()]
-        return pd.Series(hilbert_index(cells, bits))
-
-    placed = narrow.withColumn("curve", curve(*dimensions.values()))
+    cells = [_cell(F.col(name), name_bounds(narrow, name, bits), "string") for name in ("source", "lang")]
+    cells.append(_cell(F.col("size"), size_bounds(narrow, "size", bits), "long"))
+    placed = narrow.withColumn("curve", _curve(*cells, F.lit(bits)))
     order = [F.col("curve"), F.col("text_crc32"), F.col("doc_id"), F.col("row")]
-    order = [F.col("curve"), F.col("text_crc32"), F.col("doc_id"), F.col("row")]
-    rows = max(1, narrow.count())
+    n = max(1, narrow.count())
     return (
         running_totals(placed, order, {"rows_before": F.lit(1)})
-        .withColumn("shard", F.expr(f"cast(rows_before * {shards} div {rows} as int)"))
-        # The first row of shard k is the first whose number is k * rows / shards or more.
-        .withColumn("slot", F.expr(f"rows_before - (cast(shard as long) * {rows} + {shards - 1}) div {shards}"))
-        .select("doc_id", "source", "lang", "size", "text_crc32", "curve", "shard", "slot")
+        .withColumn("shard", F.expr(f"cast(rows_before * {shards} div {n} as int)"))
+        # The first row of shard k is the first whose number is k * n / shards or more.
+        .withColumn("slot", F.expr(f"rows_before - (cast(shard as long) * {n} + {shards - 1}) div {shards}"))
+        .select("row", "doc_id", "source", "lang", "size", "text_crc32", "curve", "shard", "slot")
+    )
+
+
+def place(docs: DataFrame, shards: int = SHARDS, bits: int = BITS) -> DataFrame:
+    """Put every row of ``docs`` (doc_id, text, source, lang) into a shard.
+
+    Returns doc_id, source, lang, size (UTF-8 bytes of the text and ROW_BYTES), text_crc32,
+    curve (place of its cell), shard and slot (place in the shard, from 0).  The numbers of
+    rows of two shards differ by one at most.  Null texts are empty; null metadata is in the
+    lowest range.  Equal texts with equal metadata are neighbours.  Repeated rows get slots of
+    their own.
+    """
+    numbered = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "source", "lang", "text")
+    return _place(numbered, shards, bits).drop("row")
+
+
+def write_shards(docs: DataFrame, path: str, shards: int = SHARDS, bits: int = BITS) -> None:
+    """Write the whole rows of ``docs`` to one folder per shard, ``path/shard=<k>``, as ``place`` puts them.
+
+    A shard is a run of the curve, so its files span few sources, languages and lengths, and the
+    least and greatest values that Parquet keeps let a reader skip the others.  Within a shard rows
+    stand in the order of their slots.  A column of ``docs`` named shard is left out, as the folder
+    has that name.  ``path`` must not exist yet.
+    """
+    whole = saved(docs.select(F.monotonically_increasing_id().alias("row"), F.struct(*docs.columns).alias("doc")), "whole")
+    found = _place(whole.select("row", "doc.doc_id", "doc.source", "doc.lang", "doc.text"), shards, bits)
+    columns = [F.col(f"doc.`{c}`") for c in docs.columns if c.lower() != "shard"]
+    (
+        whole.join(found.select("row", "shard", "slot"), "row")
+        .repartitionByRange(shards, "shard", "slot")
+        .sortWithinPartitions("shard", "slot")
+        .select(*columns, "shard")
+        .write.partitionBy("shard")
+        .parquet(path)
     )
 
 

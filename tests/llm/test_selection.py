@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import glob
 import itertools
 import os
 import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -151,6 +153,25 @@ def test_shards_are_even(odd_docs, no_docs):
     assert hilbert_shards.place(no_docs).count() == 0
 
 
+def test_shard_files_are_narrow_in_source(spark, tmp_path, no_docs):
+    # Sources that start alike; one holds a third of all rows.
+    names = [f"https://www.example.com/{i:02}" for i in range(20)] + [None]
+    rows = [(i, "x" * (i * 37 % 900), names[i % 21 if i % 3 else 7], "en" if i % 2 else "de", i) for i in range(4000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, lang string, shard int")
+    hilbert_shards.write_shards(docs, f"{tmp_path}/shards", shards=16)
+    back = spark.read.parquet(f"{tmp_path}/shards")
+    columns = ["doc_id", "text", "source", "lang"]
+    assert Counter(map(tuple, back.select(*columns).collect())) == Counter(r[:4] for r in rows)
+    assert sorted(r["count"] for r in back.groupBy("shard").count().collect()) == [250] * 16
+    spans = []
+    for file in glob.glob(f"{tmp_path}/shards/*/*.parquet"):
+        source = pq.read_table(file, columns=["source"]).column("source").drop_null().to_pylist()
+        spans += [(min(source), max(source))] if source else []
+    read = [sum(low <= name <= high for low, high in spans) for name in names[:-1]]
+    assert np.mean(read) < len(spans) / 2 and max(read) < len(spans), read
+    hilbert_shards.write_shards(no_docs, f"{tmp_path}/none")
+
+
 def test_site_quality_on_texts_it_was_not_fitted_on(spark, odd_docs, no_docs):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
     docs, labels = documents(spark, folder), spark.read.parquet(f"{folder}/labels.parquet")
