@@ -34,13 +34,23 @@ def saved(df: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
-def release(spark: SparkSession) -> None:
-    """Remove the intermediates this application wrote; call it once results are written."""
+def made(spark: SparkSession) -> int:
+    """Number of intermediates this application has written and not released; a mark for ``release``."""
+    return len(_MADE.get(spark.sparkContext.applicationId, []))
+
+
+def release(spark: SparkSession, since: int = 0, until: int | None = None) -> None:
+    """Remove the intermediates this application wrote, once results are written.
+
+    With marks, only those after ``since`` and up to ``until`` go.
+    """
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
-    for path in _MADE.pop(spark.sparkContext.applicationId, []):
+    paths = _MADE.get(spark.sparkContext.applicationId, [])
+    for path in paths[since:until]:
         target = jvm.org.apache.hadoop.fs.Path(path)
         target.getFileSystem(conf).delete(target, True)
+    del paths[since:until]
 
 
 def running_totals(df: DataFrame, order: list[Column], measures: dict[str, Column]) -> DataFrame:

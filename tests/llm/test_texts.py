@@ -16,6 +16,7 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from corpora import no_docs, odd_docs, odd_rows
 from oddsboard.llm import bpe, secrets, surrogates, token_files
+from oddsboard.llm.frames import made
 
 
 @pytest.fixture(scope="module")
@@ -61,7 +62,9 @@ def test_whole_pipeline(spark, odd_docs, no_docs, odd_rows, library, scratch):
     columns = ["doc_id", "text", "source", "lang", "n_chars"]
     for name, docs in (("odd", odd_docs), ("none", no_docs)):
         docs.select(*columns).write.parquet(f"{scratch}/{name}/documents.parquet")
+    before = made(spark)
     rows = sorted(corpus_pipeline.run(spark, f"{scratch}/odd").collect(), key=lambda r: r["position"])
+    assert made(spark) == before + 1  # only the result is left
     texts = {r[0]: r[1] for r in odd_rows}
     assert rows and [r["position"] for r in rows] == list(range(len(rows)))
     assert all(np.frombuffer(r["ids"], "<u4").tolist() == _ids(library, texts[r["doc_id"]]) for r in rows)
