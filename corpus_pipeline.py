@@ -7,27 +7,27 @@ Parquet before the next one reads it.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 
 from oddsboard.llm import bpe, exact_copies, mixing, near_copies, quality_rules
-from oddsboard.llm.frames import documents
-from oddsboard.session import work_dir
+from oddsboard.llm.frames import documents, made, release, saved
 
 
 def reject_poor(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents that fail the quality rules, and lines that much of their source shares."""
+    """Drop documents that fail the quality rules, and lines that much of their source shares.
+
+    Null and empty texts fail; rows that repeat are judged each.
+    """
     return quality_rules.clean(docs)
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep one document of each group of equal texts."""
+    """Keep one document of each group of equal texts: the one with the smallest doc_id, a single row of repeated ones."""
     return exact_copies.without_copies(docs)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep one document of each group of near copies."""
+    """Keep one document of each group of near copies; texts without shingles have none and stay."""
     return near_copies.without_near_copies(docs)
 
 
@@ -51,10 +51,14 @@ STAGES = [
 
 
 def run(spark: SparkSession, folder: str) -> DataFrame:
-    """Apply all stages to the documents of ``folder``; results stay in the shared work folder."""
-    docs, base = documents(spark, folder), f"{work_dir(spark)}/corpus/pipeline-{uuid.uuid4().hex}"
-    for number, (_, stage) in enumerate(STAGES):
-        result = stage(spark, docs, folder)
-        result.write.parquet(f"{base}/{number}")
-        docs = spark.read.schema(result.schema).parquet(f"{base}/{number}")
+    """Apply all stages to the documents of ``folder``; the result stays in the shared work folder.
+
+    What a stage read and what it wrote on the way are removed once its own result is written,
+    so at most two stages take up space at a time.
+    """
+    docs, start = documents(spark, folder), made(spark)
+    for _, stage in STAGES:
+        result = saved(stage(spark, docs, folder), "pipeline")
+        release(spark, start, made(spark) - 1)  # all but the result, which was written last
+        docs = result
     return docs
