@@ -16,6 +16,9 @@ Slate boards are also published as wide headed CSV files under
 props and home-run boards keep the previous file when a slate yields no quotes,
 college boards do so only on days without games and else write a header-only file.
 
+Readers record what they set aside in the table ``<working folder>/records/<name>``, with
+the time of the run: ``unparsed_starts``, ``quarantined_payloads`` and ``rejected_responses``.
+
 Streaming jobs run their stream to completion (``availableNow``) into a fresh
 folder under the session's working folder and return what they published.
 """
@@ -39,6 +42,7 @@ from oddsboard.plans import comparisons, feeds, home_runs, landing, lines, props
 from oddsboard.plans.slates import default_slate_time
 from oddsboard.session import materialize, scratch_path, work_dir
 from oddsboard.sources import boards, curves, listings, manifest, pages, payloads, responses
+from oddsboard.sources.records import add_record
 from oddsboard.sources.tables import read_table
 
 SPORT_PROFILES = {
@@ -234,8 +238,10 @@ def page_book_coverage(spark: SparkSession, base: str) -> DataFrame:
 
 
 def parse_fenced_csv(spark: SparkSession, base: str) -> DataFrame:
-    """Long trimmed cells of the matcher responses' fenced tables."""
-    return responses.parse_fenced_csv(_t(spark, base, "match_responses"))
+    """Long trimmed cells of the matcher responses' fenced tables; responses without a table are recorded."""
+    answers = _t(spark, base, "match_responses")
+    add_record(responses.rejected_responses(answers), "rejected_responses")
+    return responses.parse_fenced_csv(answers)
 
 
 def matched_value_board(spark: SparkSession, base: str) -> DataFrame:
@@ -263,13 +269,17 @@ def landing_quality_report(spark: SparkSession, base: str) -> DataFrame:
 
 
 def read_events(spark: SparkSession, base: str) -> DataFrame:
-    """Current row per event over all listings."""
-    return listings.read_events(_t(spark, base, "sport_events"))
+    """Current row per event over all listings; listings without a readable start are counted per sport."""
+    listed = _t(spark, base, "sport_events")
+    add_record(listings.unparsed_start_count(listed), "unparsed_starts")
+    return listings.read_events(listed)
 
 
 def read_odds(spark: SparkSession, base: str) -> DataFrame:
-    """Every payload with its status and counts."""
-    return payloads.read_odds(_t(spark, base, "odds_payloads"))
+    """Every payload with its status and counts; failed and empty ones are recorded with the reason."""
+    landed = _t(spark, base, "odds_payloads")
+    add_record(payloads.quarantined_payloads(landed), "quarantined_payloads")
+    return payloads.read_odds(landed)
 
 
 def flatten_outcomes(spark: SparkSession, base: str) -> DataFrame:

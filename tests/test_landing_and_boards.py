@@ -5,7 +5,10 @@ from __future__ import annotations
 import datetime as dt
 from pathlib import Path
 
+from pyspark.sql import functions as F
+
 from conftest import T0, payload, payload_frame, table_frame
+from oddsboard import jobs
 from oddsboard.operators.thresholds import match_thresholds
 from oddsboard.plans.landing import (
     current_landing,
@@ -17,6 +20,7 @@ from oddsboard.plans.landing import (
 from oddsboard.plans.lines import line_slate, slate_books
 from oddsboard.plans.stored import props_ev_board
 from oddsboard.sources.payloads import outcome_rows
+from oddsboard.sources.records import read_record
 from oddsboard.sources.responses import parse_fenced_csv, rejected_responses
 
 
@@ -110,3 +114,24 @@ def test_books_of_a_slate_include_those_without_quotes(spark):
     payloads = payload_frame(spark, [payload(1, "e", books, snapshot=T0, sport="americanfootball_ncaaf")])
     as_of = T0 + dt.timedelta(minutes=30)
     assert slate_books(payloads, line_slate(events, as_of, "UTC"), as_of) == ["One_Odds", "TwoUs_Odds"]
+
+
+def _recorded(spark, name):
+    rows = read_record(spark, name)
+    newest = rows.agg(F.max("recorded_at")).first()[0]  # other tests record too
+    return rows.where(F.col("recorded_at") == newest).collect()
+
+
+def test_readers_record_what_they_set_aside(spark, scratch):
+    listed = [("e1", "nba", "soon", "Home", "Away", T0), ("e2", "nba", "2026-10-05T17:00:00Z", "Home", "Away", T0)]
+    answers = [(1, T0, "I can't do that."), (2, T0, "```csv\nName,Odds\nMade Up,100\n```")]
+    table_frame(spark, "sport_events", listed).write.parquet(f"{scratch}/sport_events.parquet")
+    table_frame(spark, "match_responses", answers).write.parquet(f"{scratch}/match_responses.parquet")
+    made = [payload(1, "e1", None, status=500), payload(2, "e1", []), payload(3, "e1", [("one", "One", [])])]
+    payload_frame(spark, made).write.parquet(f"{scratch}/odds_payloads.parquet")
+    assert jobs.read_events(spark, scratch).count() == 2
+    assert jobs.read_odds(spark, scratch).count() == 3
+    assert jobs.parse_fenced_csv(spark, scratch).count() == 2
+    assert [(r["n_listings"], r["n_unparsed"]) for r in _recorded(spark, "unparsed_starts")] == [(2, 1)]
+    assert sorted((r["payload_id"], r["reason"]) for r in _recorded(spark, "quarantined_payloads")) == [(1, "failed"), (2, "empty")]
+    assert [r["response_id"] for r in _recorded(spark, "rejected_responses")] == [1]
