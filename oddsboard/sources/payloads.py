@@ -10,6 +10,25 @@ from pyspark.sql import functions as F
 PAYLOAD_KEYS = ["payload_id", "book_pos", "market_pos", "outcome_pos"]
 
 
+#: Partitions of a payload table written by ``write_payloads``.
+PAYLOAD_PARTITIONS = ["sport_key", "snapshot_date"]
+
+
+def write_payloads(payloads: DataFrame, path: str) -> None:
+    """Append landed payloads to the table at ``path``, partitioned by sport and UTC snapshot day.
+
+    Read as ``odds_payloads`` it holds the same rows, but slate boards open only the files of the
+    sports and days they need.
+    """
+    (
+        payloads.withColumn("snapshot_date", F.to_date("snapshot_ts"))
+        .hint("rebalance", *PAYLOAD_PARTITIONS)
+        .write.partitionBy(*PAYLOAD_PARTITIONS)
+        .mode("append")
+        .parquet(path)
+    )
+
+
 def _n_outcomes(bookmakers: Column, priced_only: bool = False) -> Column:
     def number(outcomes: Column) -> Column:
         return F.size(F.filter(outcomes, lambda o: o["price"].isNotNull()) if priced_only else outcomes)

@@ -7,7 +7,7 @@ from pathlib import Path
 
 from pyspark.sql import functions as F
 
-from conftest import T0, payload, payload_frame, table_frame
+from conftest import T0, payload, payload_frame, rows_of_spark, same_rows, table_frame
 from oddsboard import jobs
 from oddsboard.operators.thresholds import match_thresholds
 from oddsboard.plans.landing import (
@@ -17,11 +17,15 @@ from oddsboard.plans.landing import (
     update_quote_history,
     write_landing,
 )
-from oddsboard.plans.lines import line_slate, slate_books
+from oddsboard.plans.home_runs import home_run_board
+from oddsboard.plans.lines import game_lines_board, line_slate, slate_books
+from oddsboard.plans.props import basketball_props_board, football_props_board
+from oddsboard.plans.slates import default_slate_time
 from oddsboard.plans.stored import props_ev_board
-from oddsboard.sources.payloads import outcome_rows
+from oddsboard.sources.payloads import outcome_rows, write_payloads
 from oddsboard.sources.records import read_record
 from oddsboard.sources.responses import parse_fenced_csv, rejected_responses
+from oddsboard.sources.tables import read_table
 
 
 def _payloads(spark, ids):
@@ -135,3 +139,24 @@ def test_readers_record_what_they_set_aside(spark, scratch):
     assert [(r["n_listings"], r["n_unparsed"]) for r in _recorded(spark, "unparsed_starts")] == [(2, 1)]
     assert sorted((r["payload_id"], r["reason"]) for r in _recorded(spark, "quarantined_payloads")) == [(1, "failed"), (2, "empty")]
     assert [r["response_id"] for r in _recorded(spark, "rejected_responses")] == [1]
+
+
+def test_slate_boards_read_only_their_days(spark, scratch, sf01):
+    stored = f"{scratch}/stored"
+    write_payloads(read_table(spark, sf01, "odds_payloads"), f"{stored}/odds_payloads.parquet")
+    listed, ladders = read_table(spark, sf01, "sport_events"), read_table(spark, sf01, "threshold_ladders")
+    plain, pruned = (read_table(spark, folder, "odds_payloads") for folder in (sf01, stored))
+    for board, sport, rest in (
+        (football_props_board, "americanfootball_nfl", [ladders]),
+        (basketball_props_board, "basketball_nba", [ladders]),
+        (game_lines_board, "americanfootball_ncaaf", []),
+        (home_run_board, "baseball_mlb", []),
+    ):
+        as_of = default_slate_time(plain, listed, sport)
+        args = [*rest, as_of]
+        got, want = board(listed, pruned, *args), board(listed, plain, *args)
+        rows = rows_of_spark(got)
+        assert rows and same_rows(rows, rows_of_spark(want)) is None
+        plan = got._jdf.queryExecution().executedPlan().toString()
+        nested = [line for line in plan.splitlines() if "Scan parquet" in line and "bookmakers" in line]
+        assert nested and all("dynamicpruning" in line and "snapshot_date" in line for line in nested), plan
