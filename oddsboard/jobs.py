@@ -38,7 +38,7 @@ from oddsboard.operators import board_ops, consensus, display, markets, quotes,
 from oddsboard.operators.curve_fit import fit_vig_curves as fit_curves
 from oddsboard.operators.entities import resolve_entities as resolve
 from oddsboard.operators.game_lines import normalize_game_lines as normalize_lines
-from oddsboard.plans import comparisons, feeds, home_runs, landing, lines, props, publishing, stored
+from oddsboard.plans import comparisons, feeds, home_runs, landing, lines, market_history, props, publishing, stored
 from oddsboard.plans.slates import default_slate_time
 from oddsboard.session import materialize, scratch_path, work_dir
 from oddsboard.sources import boards, curves, listings, manifest, pages, payloads, responses
@@ -172,6 +172,26 @@ def unified_name_board(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+def value_bet_lifetimes(spark: SparkSession, base: str) -> DataFrame:
+    """How long each value bet stayed open, and whether it was corrected or withdrawn."""
+    return market_history.value_bet_lifetimes(_t(spark, base, "sport_events"), _t(spark, base, "odds_payloads"))
+
+
+def price_leaders(spark: SparkSession, base: str) -> DataFrame:
+    """Which books move their prices first and which ones follow, per sport."""
+    return market_history.price_leaders(_t(spark, base, "sport_events"), _t(spark, base, "odds_payloads"))
+
+
+def game_consensus_lines(spark: SparkSession, base: str) -> DataFrame:
+    """Consensus spread, total and home win probability per game and snapshot, with their moves."""
+    return market_history.game_consensus_lines(_t(spark, base, "sport_events"), _t(spark, base, "odds_payloads"))
+
+
+def implied_player_lines(spark: SparkSession, base: str) -> DataFrame:
+    """The line of each player that all books' Over prices together make an even chance."""
+    return market_history.implied_player_lines(devig_by_curve(spark, base))
+
+
 # ----------------------------------------------------------------- boards from stored files
 
 
