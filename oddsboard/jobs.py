@@ -38,7 +38,7 @@ from oddsboard.operators import board_ops, consensus, display, markets, quotes,
 from oddsboard.operators.curve_fit import fit_vig_curves as fit_curves
 from oddsboard.operators.entities import resolve_entities as resolve
 from oddsboard.operators.game_lines import normalize_game_lines as normalize_lines
-from oddsboard.plans import comparisons, feeds, home_runs, landing, lines, market_history, props, publishing, stored
+from oddsboard.plans import comparisons, curve_backtest, feeds, home_runs, landing, lines, market_history, props, publishing, stored
 from oddsboard.plans.slates import default_slate_time
 from oddsboard.session import materialize, scratch_path, work_dir
 from oddsboard.sources import boards, curves, listings, manifest, pages, payloads, responses
@@ -192,6 +192,11 @@ def implied_player_lines(spark: SparkSession, base: str) -> DataFrame:
     return market_history.implied_player_lines(devig_by_curve(spark, base))
 
 
+def margin_curve_backtest(spark: SparkSession, base: str) -> DataFrame:
+    """Error of every published margin curve on the two-sided props of each book."""
+    return curve_backtest.margin_curve_backtest(_first_quotes(spark, base), _t(spark, base, "curve_docs"))
+
+
 # ----------------------------------------------------------------- boards from stored files
 
 

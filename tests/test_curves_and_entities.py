@@ -8,9 +8,11 @@ import random
 import numpy as np
 import pytest
 
-from conftest import payload, payload_frame, table_frame
+from conftest import T0, payload, payload_frame, table_frame
 from oddsboard.operators.curve_fit import fit_vig_curves, two_sided_quotes
 from oddsboard.operators.entities import resolve_entities
+from oddsboard.operators.quotes import PROP_BET, first_per_book, prop_quotes
+from oddsboard.plans.curve_backtest import margin_curve_backtest
 from oddsboard.sources.payloads import outcome_rows
 from oddsboard.sources.tables import read_table
 
@@ -132,3 +134,14 @@ def test_margins_of_a_near_even_market(spark):
     assert margins[115.0] == pytest.approx(10.571, abs=1e-3)
     # Two quotes fit no curve of three numbers; the job ends all the same.
     assert {r["book"] for r in fit_vig_curves(outcomes).collect()} == {"One", "_pooled"}
+
+
+def test_curve_error_on_even_pairs(spark):
+    sides = [("Over", "Ann Made", -110.0, 20.5), ("Under", "Ann Made", -110.0, 20.5), ("Under", "Ann Made", 400.0, 21.5)]
+    rows = [payload(1, "e", [("one", "One", [("player_points", sides)])])]
+    docs = table_frame(spark, "curve_docs", [(1, T0, "not a curve"), (2, T0, '{"_pooled": {"a": 0, "b": 0.13, "c": 0.00033}}')])
+    quotes = first_per_book(prop_quotes(outcome_rows(payload_frame(spark, rows))), PROP_BET)
+    found = {r["doc_id"]: r for r in margin_curve_backtest(quotes, docs).collect()}
+    assert {i: (r["curve_source"], r["n_pairs"]) for i, r in found.items()} == {1: ("builtin", 1), 2: ("pooled", 1)}
+    assert found[1]["bias"] == pytest.approx(-0.021629, abs=1e-6) and found[1]["mean_abs_error"] == pytest.approx(0.021629, abs=1e-6)
+    assert margin_curve_backtest(quotes.limit(0), docs).count() == 0
