@@ -26,3 +26,14 @@ def _exchanged_by(df) -> list[str]:
 def test_bets_are_compared_where_their_payload_is(spark, sf001, job):
     keys = _exchanged_by(getattr(jobs, job)(spark, sf001))
     assert not [k for k in keys if re.search(r"\b(name|player|description|bet)#", k)]
+
+
+def test_landing_takes_starts_to_the_payloads(spark, sf001):
+    from oddsboard.plans.landing import landed_quotes
+
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        landed = landed_quotes(read_table(spark, sf001, "sport_events"), read_table(spark, sf001, "odds_payloads"))
+        assert _exchanged_by(landed) == []
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
