@@ -28,6 +28,16 @@ def test_bets_are_compared_where_their_payload_is(spark, sf001, job):
     assert not [k for k in keys if re.search(r"\b(name|player|description|bet)#", k)]
 
 
+def test_prices_are_not_stored_between_steps(spark, sf001, monkeypatch):
+    def stored(df):
+        raise AssertionError("stored a table of all prices")
+
+    for module in ("landing", "market_history"):
+        monkeypatch.setattr(f"oddsboard.plans.{module}.materialize", stored, raising=False)
+    assert jobs.value_bet_lifetimes(spark, sf001).count() > 0
+    assert jobs.quote_history_merge(spark, f"{sf001}/.").count() > 0  # a folder without a history
+
+
 def test_landing_takes_starts_to_the_payloads(spark, sf001):
     from oddsboard.plans.landing import landed_quotes
 
