@@ -39,14 +39,15 @@ def _batch_writer(out: str, build):
 
 
 def file_stream(spark: SparkSession, table: str, folder: str, pattern: str, files_per_batch: int | None = None) -> DataFrame:
-    """A parquet file stream of one landed table: files matching ``pattern`` in ``folder``.
+    """A parquet file stream of one landed table: what matches ``pattern`` in ``folder``, files or folders of files.
 
     A batch takes all files that have landed, or at most ``files_per_batch`` of them.
     """
-    reader = spark.readStream.schema(TABLES[table]).option("pathGlobFilter", pattern)
+    reader = spark.readStream.schema(TABLES[table]).option("basePath", folder)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    # In braces a plain name is a pattern too; Spark takes any other path for a folder.
+    return reader.parquet(f"{folder}/{{{pattern}}}")
 
 
 def start_quote_ingest(

@@ -47,3 +47,11 @@ def test_landing_takes_starts_to_the_payloads(spark, sf001):
         assert _exchanged_by(landed) == []
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+@pytest.mark.parametrize("job, table", [("page_quotes_stream", "book_pages"), ("quote_stream_ingest", "odds_payloads"), ("refresh_board_stream", "snapshot_manifest")])
+def test_streams_read_tables_of_several_files(spark, sf001, scratch, job, table):
+    for name in {table, "odds_payloads"}:
+        read_table(spark, sf001, name).select(*TABLES[name].names).repartition(3).write.parquet(os.path.join(scratch, f"{name}.parquet"))
+    got, want = (rows_of_spark(getattr(jobs, job)(spark, base)) for base in (scratch, sf001))
+    assert want and same_rows(got, want) is None
