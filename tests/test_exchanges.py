@@ -28,6 +28,12 @@ def test_bets_are_compared_where_their_payload_is(spark, sf001, job):
     assert not [k for k in keys if re.search(r"\b(name|player|description|bet)#", k)]
 
 
+def test_consensus_lines_move_game_markets_only(spark, sf001):
+    plan = jobs.game_consensus_lines(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    exchanged = plan[plan.rindex("REPARTITION_BY_COL") :]
+    assert "spreads" in exchanged and "totals" in exchanged
+
+
 def test_prices_are_not_stored_between_steps(spark, sf001, monkeypatch):
     def stored(df):
         raise AssertionError("stored a table of all prices")
