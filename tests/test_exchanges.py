@@ -55,6 +55,13 @@ def test_landing_takes_starts_to_the_payloads(spark, sf001):
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
 
 
+def test_curves_are_fitted_where_their_payload_is(spark, sf001):
+    from oddsboard.operators import curve_fit
+
+    payloads = read_table(spark, sf001, "odds_payloads").repartition("payload_id")
+    assert _exchanged_by(curve_fit.two_sided_quotes(jobs.payloads.outcome_rows(payloads))) == []
+
+
 @pytest.mark.parametrize("job, table", [("page_quotes_stream", "book_pages"), ("quote_stream_ingest", "odds_payloads"), ("refresh_board_stream", "snapshot_manifest")])
 def test_streams_read_tables_of_several_files(spark, sf001, scratch, job, table):
     for name in {table, "odds_payloads"}:
