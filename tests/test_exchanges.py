@@ -21,7 +21,7 @@ def _exchanged_by(df) -> list[str]:
 
 @pytest.mark.parametrize(
     "job",
-    ["book_coverage", "closing_line_value", "price_leaders", "book_price_report", "implied_player_lines", "first_quote_per_book", "arbitrage_board", "implied_ev", "best_offer", "devig_by_curve", "value_ratio"],
+    ["book_coverage", "closing_line_value", "price_leaders", "book_price_report", "implied_player_lines", "first_quote_per_book", "arbitrage_board", "implied_ev", "best_offer", "devig_by_curve", "value_ratio", "pivot_books"],
 )
 def test_bets_are_compared_where_their_payload_is(spark, sf001, job):
     keys = _exchanged_by(getattr(jobs, job)(spark, sf001))
