@@ -28,9 +28,15 @@ def test_bets_are_compared_where_their_payload_is(spark, sf001, job):
     assert not [k for k in keys if re.search(r"\b(name|player|description|bet)#", k)]
 
 
+@pytest.mark.parametrize("job", ["value_bet_lifetimes"])
+def test_partitions_of_nested_payloads_are_not_merged(spark, sf001, job):
+    plan = getattr(jobs, job)(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert "REPARTITION_BY_NUM" in plan and "REPARTITION_BY_COL" not in plan
+
+
 def test_consensus_lines_move_game_markets_only(spark, sf001):
     plan = jobs.game_consensus_lines(spark, sf001)._jdf.queryExecution().executedPlan().toString()
-    exchanged = plan[plan.rindex("REPARTITION_BY_COL") :]
+    exchanged = plan[plan.rindex("REPARTITION_BY_NUM") :]
     assert "spreads" in exchanged and "totals" in exchanged
 
 
