@@ -34,6 +34,15 @@ def test_partitions_of_nested_payloads_are_not_merged(spark, sf001, job):
     assert "REPARTITION_BY_NUM" in plan and "REPARTITION_BY_COL" not in plan
 
 
+def test_pairs_come_from_prop_markets_in_unmerged_partitions(spark, sf001, monkeypatch):
+    stored = []
+    monkeypatch.setattr("oddsboard.plans.curve_backtest.materialize", lambda df: stored.append(df) or df)
+    jobs.margin_curve_backtest(spark, sf001)
+    plan = stored[0]._jdf.queryExecution().executedPlan().toString()
+    exchanged = plan[plan.rindex("REPARTITION_BY_NUM") :]
+    assert "REPARTITION_BY_COL" not in plan and "player_" in exchanged
+
+
 def test_consensus_lines_move_game_markets_only(spark, sf001):
     plan = jobs.game_consensus_lines(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     exchanged = plan[plan.rindex("REPARTITION_BY_NUM") :]
