@@ -28,12 +28,9 @@ STREAM_QUOTE_COLUMNS = [
 
 def _batch_writer(out: str, build):
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            for name, frame in build(batch).items():
-                frame.write.mode("overwrite").parquet(f"{out}/{name}/batch_id={batch_id}")
-        finally:
-            batch.unpersist()
+        # Each output reads the batch's files anew: kept in memory, nested rows take many times their size.
+        for name, frame in build(batch).items():
+            frame.write.mode("overwrite").parquet(f"{out}/{name}/batch_id={batch_id}")
 
     return write
 

@@ -49,6 +49,16 @@ def test_quote_ingest_restarts_exactly_once(spark, sf001, scratch):
     assert same_rows(_rows(got), _rows(want)) is None
 
 
+def test_ingest_keeps_no_batch_in_memory(spark, sf001, scratch, monkeypatch):
+    payloads = read_table(spark, sf001, "odds_payloads")
+    src, out, ckpt = (os.path.join(scratch, d) for d in ("src", "out", "ckpt"))
+    _land(payloads, src, 2)
+    kept = []
+    monkeypatch.setattr(type(payloads), "persist", lambda df, *level: kept.append(df) or df)
+    start_quote_ingest(spark, src, out, ckpt).awaitTermination()
+    assert kept == []
+
+
 def test_page_ingest_matches_batch_extraction(spark, sf001, scratch):
     pages = read_table(spark, sf001, "book_pages")
     src, out, ckpt = (os.path.join(scratch, d) for d in ("src", "out", "ckpt"))
