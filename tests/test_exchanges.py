@@ -28,7 +28,7 @@ def test_bets_are_compared_where_their_payload_is(spark, sf001, job):
     assert not [k for k in keys if re.search(r"\b(name|player|description|bet)#", k)]
 
 
-@pytest.mark.parametrize("job", ["value_bet_lifetimes", "price_leaders", "game_consensus_lines", "book_price_report", "implied_player_lines", "first_quote_per_book", "arbitrage_board", "implied_ev", "best_offer", "value_ratio", "devig_by_curve"])
+@pytest.mark.parametrize("job", ["value_bet_lifetimes", "price_leaders", "game_consensus_lines", "book_price_report", "implied_player_lines", "first_quote_per_book", "arbitrage_board", "implied_ev", "best_offer", "value_ratio", "devig_by_curve", "pivot_books"])
 def test_partitions_of_nested_payloads_are_not_merged(spark, sf001, job):
     plan = getattr(jobs, job)(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert "REPARTITION_BY_NUM" in plan and "REPARTITION_BY_COL" not in plan
