@@ -43,6 +43,12 @@ def test_pairs_come_from_prop_markets_in_unmerged_partitions(spark, sf001, monke
     assert "REPARTITION_BY_COL" not in plan and "player_" in exchanged
 
 
+def test_bets_are_ranked_from_unmerged_partitions(spark, sf001, monkeypatch):
+    monkeypatch.setattr("oddsboard.plans.props.dense_index", lambda board, *_: board)
+    plan = jobs.props_ev_leaders(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert "REPARTITION_BY_NUM" in plan and "REPARTITION_BY_COL" not in plan
+
+
 def test_consensus_lines_move_game_markets_only(spark, sf001):
     plan = jobs.game_consensus_lines(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     exchanged = plan[plan.rindex("REPARTITION_BY_NUM") :]
