@@ -34,6 +34,12 @@ def test_partitions_of_nested_payloads_are_not_merged(spark, sf001, job):
     assert "REPARTITION_BY_NUM" in plan and "REPARTITION_BY_COL" not in plan
 
 
+@pytest.mark.parametrize("job", ["price_leaders"])
+def test_quotes_are_grouped_without_a_sort(spark, sf001, job):
+    plan = getattr(jobs, job)(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r" HashAggregate\(keys=\[[^\]]*\bbook#\d+\], functions=\[(max|min_by)\(price#", plan)
+
+
 def test_pairs_come_from_prop_markets_in_unmerged_partitions(spark, sf001, monkeypatch):
     stored = []
     monkeypatch.setattr("oddsboard.plans.curve_backtest.materialize", lambda df: stored.append(df) or df)
