@@ -34,7 +34,7 @@ def test_partitions_of_nested_payloads_are_not_merged(spark, sf001, job):
     assert "REPARTITION_BY_NUM" in plan and "REPARTITION_BY_COL" not in plan
 
 
-@pytest.mark.parametrize("job", ["price_leaders", "best_offer", "game_consensus_lines", "book_price_report", "arbitrage_board", "first_quote_per_book", "value_ratio", "devig_by_curve", "pivot_books", "implied_player_lines"])
+@pytest.mark.parametrize("job", ["price_leaders", "best_offer", "game_consensus_lines", "book_price_report", "arbitrage_board", "first_quote_per_book", "value_ratio", "devig_by_curve", "pivot_books", "implied_player_lines", "implied_ev"])
 def test_quotes_are_grouped_without_a_sort(spark, sf001, job):
     plan = getattr(jobs, job)(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert re.search(r" HashAggregate\(keys=\[[^\]]*\bbook#\d+\], functions=\[(max|min_by)\(price#", plan)
