@@ -53,6 +53,7 @@ def test_bets_are_ranked_from_unmerged_partitions(spark, sf001, monkeypatch):
     monkeypatch.setattr("oddsboard.plans.props.dense_index", lambda board, *_: board)
     plan = jobs.props_ev_leaders(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert "REPARTITION_BY_NUM" in plan and "REPARTITION_BY_COL" not in plan
+    assert "functions=[min_by(price#" in plan and "SortAggregate" not in plan
 
 
 def test_consensus_lines_move_game_markets_only(spark, sf001):
