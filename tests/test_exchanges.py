@@ -96,3 +96,16 @@ def test_streams_read_tables_of_several_files(spark, sf001, scratch, job, table)
         read_table(spark, sf001, name).select(*TABLES[name].names).repartition(3).write.parquet(os.path.join(scratch, f"{name}.parquet"))
     got, want = (rows_of_spark(getattr(jobs, job)(spark, base)) for base in (scratch, sf001))
     assert want and same_rows(got, want) is None
+
+
+def test_landing_moves_payloads_before_they_are_flattened(spark, sf001, scratch, monkeypatch):
+    from oddsboard.plans import landing
+
+    written, flatten = [], landing.landed_quotes
+    monkeypatch.setattr(landing, "landed_quotes", lambda *tables: written.append(flatten(*tables)) or written[0])
+    setting = "spark.sql.maxConcurrentOutputFileWriters"
+    before = spark.conf.get(setting)
+    quotes = landing.write_landing(read_table(spark, sf001, "sport_events"), read_table(spark, sf001, "odds_payloads"), scratch)
+    plan = written[0]._jdf.queryExecution().executedPlan().toString()
+    assert "REBALANCE" in plan[plan.rindex("Generate") :] and "REBALANCE" not in plan[: plan.rindex("Generate")]
+    assert quotes.count() == written[0].count() > 0 and spark.conf.get(setting) == before
