@@ -111,13 +111,13 @@ def test_landing_moves_payloads_before_they_are_flattened(spark, sf001, scratch,
     assert quotes.count() == written[0].count() > 0 and spark.conf.get(setting) == before
 
 
-@pytest.mark.parametrize("job", ["implied_ev"])
+@pytest.mark.parametrize("job", ["implied_ev", "value_ratio"])
 def test_computed_arrays_are_built_once(spark, sf001, job):
     plan = getattr(jobs, job)(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert "filter(" in plan and "size(filter(" not in plan and "size(transform(" not in plan
 
 
-@pytest.mark.parametrize("job", ["implied_ev"])
+@pytest.mark.parametrize("job", ["implied_ev", "value_ratio"])
 def test_bets_are_gathered_by_a_number_first(spark, sf001, job):
     plan = getattr(jobs, job)(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert re.search(r" ObjectHashAggregate\(keys=\[_groupingexpression#\d+L, ", plan)
