@@ -117,7 +117,7 @@ def test_computed_arrays_are_built_once(spark, sf001, job):
     assert "filter(" in plan and "size(filter(" not in plan and "size(transform(" not in plan
 
 
-@pytest.mark.parametrize("job", ["implied_ev", "value_ratio"])
+@pytest.mark.parametrize("job", ["implied_ev", "value_ratio", "pivot_books"])
 def test_bets_are_gathered_by_a_number_first(spark, sf001, job):
     plan = getattr(jobs, job)(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert re.search(r" ObjectHashAggregate\(keys=\[_groupingexpression#\d+L, ", plan)
