@@ -54,6 +54,7 @@ def test_bets_are_ranked_from_unmerged_partitions(spark, sf001, monkeypatch):
     plan = jobs.props_ev_leaders(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert "REPARTITION_BY_NUM" in plan and "REPARTITION_BY_COL" not in plan
     assert "functions=[min_by(price#" in plan and "SortAggregate" not in plan
+    assert "keys=[_groupingexpression#" in plan and "size(filter(" not in plan and "size(transform(" not in plan
 
 
 def test_consensus_lines_move_game_markets_only(spark, sf001):
